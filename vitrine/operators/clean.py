@@ -98,19 +98,24 @@ def parse_collected_at(conformed: DataFrame, has_created_at: bool = True,
     return conformed.withColumn("created_at_ts", ts)
 
 
+def clean_snapshot(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Conformed snapshot rows with every cleaned field added; nothing is filtered."""
+    cols = set(raw.columns)
+    df = conform_columns(raw)
+    df = clean_prices(df, has_price_num="preco_num" in cols or "price_num" in cols)
+    df = clean_ratings(df)
+    df = resolve_parties(df, has_supplier="fornecedor" in cols, has_seller="seller" in cols)
+    return parse_collected_at(df, has_created_at="data_coleta" in cols or "created_at" in cols, now=now)
+
+
 def normalize_observations(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Raw snapshot rows → the nine-field observation (plus its order columns).
 
     Rows without a title or supplier are dropped; repeated rows, status and
     price are not filtered.
     """
-    cols = set(raw.columns)
-    df = conform_columns(raw)
-    df = clean_prices(df, has_price_num="preco_num" in cols or "price_num" in cols)
-    df = clean_ratings(df)
-    df = resolve_parties(df, has_supplier="fornecedor" in cols, has_seller="seller" in cols)
-    df = parse_collected_at(df, has_created_at="data_coleta" in cols or "created_at" in cols, now=now)
-    return (df.filter(F.col("produto").isNotNull() & F.col("fornecedor_name").isNotNull())
+    return (clean_snapshot(raw, now)
+            .filter(F.col("produto").isNotNull() & F.col("fornecedor_name").isNotNull())
             .select(*OBSERVATION_COLUMNS))
 
 
