@@ -64,14 +64,25 @@ def timestamp_from_text(c: Column | str) -> Column:
 
 
 def brand_of(title: Column | str, brands: list[str] = BRANDS) -> Column:
-    """The first brand of ``brands`` (list order) found as a whole word, ignoring case."""
+    """The first brand of ``brands`` (list order) found as a whole word, ignoring case.
+
+    One pass of a single alternation regex collects every brand word in the
+    title; the list order then decides among them.
+    """
     t = utrim(col_(title))
+    words = "|".join(re_escape(b) for b in brands)
+    found = F.transform(F.regexp_extract_all(t, F.lit(f"(?iU){WORD_START}({words}){WORD_END}"), F.lit(1)),
+                        lambda w: F.lower(w))
     expr = F.lit(UNKNOWN_BRAND)
     for brand in reversed(brands):
-        expr = F.when(t.rlike(whole_word(brand)), F.lit(brand)).otherwise(expr)
+        expr = F.when(F.array_contains(found, brand.lower()), F.lit(brand)).otherwise(expr)
     return expr
 
 
+def re_escape(word: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in word)
+
+
 def variant_of(title: Column | str, colours: list[str] = COLOURS) -> Column:
     """Storage (upper-cased) and colour (capitalised) found in a title, space-joined."""
     t = utrim(col_(title))

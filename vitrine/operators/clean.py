@@ -135,7 +135,8 @@ def extract_variant(titles: DataFrame) -> DataFrame:
 
 def extract_model(titles: DataFrame) -> DataFrame:
     """Model name of each distinct title."""
-    return distinct_titles(titles).withColumn("model", model_of("produto", brand_of("produto")))
+    with_brand = distinct_titles(titles).withColumn("brand", brand_of("produto"))
+    return with_brand.select("produto", model_of("produto", F.col("brand")).alias("model"))
 
 
 def add_product_code(titles: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ exchange ``orderBy`` uses), each row gets its position inside its partition,
 and a tiny table of per-partition counts turns positions into global ids.
 Only that table -- one row per partition -- is broadcast.
 
-The sorted, numbered rows are checkpointed to the shared checkpoint folder
-before the counts are taken, so both uses see the same numbering even if an
+The sorted, numbered rows are written once to the shared work folder before
+the counts are taken, so both uses see the same numbering even if an
 executor is lost and tasks are recomputed.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_root
+from vitrine.session import materialize
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -25,13 +25,10 @@ def assign_ordinals(df: DataFrame, order: list[Column | str], id_col: str,
                     start: int = 1) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order`` (ties in any order).
 
-    Returns a checkpointed DataFrame, so the ids stay fixed when it is reused.
+    The numbered rows are stored, so the ids stay fixed when the result is reused.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     tmp = "__vitrine_mid"
-    numbered = df.orderBy(*order).withColumn(tmp, F.monotonically_increasing_id())
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(df.orderBy(*order).withColumn(tmp, F.monotonically_increasing_id()), "ordinals")
     pid = F.shiftright(F.col(tmp), _PART_BITS)
     pos = F.col(tmp) - F.shiftleft(pid, _PART_BITS)
     counts = numbered.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
@@ -43,3 +40,17 @@ def assign_ordinals(df: DataFrame, order: list[Column | str], id_col: str,
            .join(F.broadcast(offsets), "__pid", "inner")
            .withColumn(id_col, (F.coalesce(F.col("__off"), F.lit(0)) + pos + F.lit(start)).cast("long")))
     return out.drop(tmp, "__pid", "__off")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over the cluster when its input has fewer partitions than cores.
+
+    A small table stored as one file is scanned by one task; row-wise work on it
+    (regular expressions, hashing, page parsing) would then run on one core.
+    Inputs that already have enough partitions -- any large table -- are left
+    as they are, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -27,14 +27,19 @@ from vitrine.functions.patterns import UNKNOWN_PARTY
 from vitrine.functions.text import utrim
 from vitrine.functions.values import brand_of, model_of, product_code_of, variant_of
 from vitrine.operators.clean import clean_snapshot, supplier_code
-from vitrine.operators.ids import assign_ordinals
+from vitrine.operators.ids import assign_ordinals, spread
+from vitrine.session import materialize
 from vitrine.sources.star import LISTINGS, PRODUCTS, SELLERS, SUPPLIERS, Star
 
 NO_TITLE = "no title"
 NO_SUPPLIER = "no supplier"
 AMOUNT_OVERFLOW = "amount overflow"
 
-_ORDER = F.struct("source_file", "line_no")
+
+
+def _order() -> F.Column:
+    """Observation order: source file, then line."""
+    return F.struct("source_file", "line_no")
 
 
 def _reason(df: DataFrame) -> F.Column:
@@ -56,7 +61,7 @@ def prepare_batch(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     as stored: trimmed, ``Desconhecido`` if empty, 255 characters) and
     ``product_code``.
     """
-    df = clean_snapshot(raw, now)
+    df = clean_snapshot(spread(raw), now)
     df = df.withColumn("reason", _reason(df))
     supplier_name = utrim("fornecedor_name")
     seller = utrim("seller_name")
@@ -82,7 +87,7 @@ def _next_id(dim: DataFrame, id_col: str) -> int:
 def upsert_suppliers(obs: DataFrame, suppliers: DataFrame) -> DataFrame:
     """New supplier rows for codes the dimension lacks (first-seen name, or ``Desconhecido``)."""
     firsts = obs.groupBy("supplier_code").agg(
-        F.min_by("supplier_name", _ORDER).alias("name"), F.min(_ORDER).alias("first"))
+        F.min_by("supplier_name", _order()).alias("name"), F.min(_order()).alias("first"))
     known = suppliers.select(F.col("code").alias("supplier_code"))
     new = firsts.join(known, "supplier_code", "left_anti")
     new = assign_ordinals(new, ["first", "supplier_code"], "id_fornecedor", _next_id(suppliers, "id_fornecedor"))
@@ -97,7 +102,7 @@ def _supplier_ids(suppliers: DataFrame) -> DataFrame:
 
 def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame) -> DataFrame:
     """New seller rows for (name, supplier) pairs the dimension lacks (byte-equal names)."""
-    pairs = obs.groupBy("seller_key", "supplier_code").agg(F.min(_ORDER).alias("first"))
+    pairs = obs.groupBy("seller_key", "supplier_code").agg(F.min(_order()).alias("first"))
     pairs = (pairs.join(_supplier_ids(suppliers), "supplier_code", "inner")
              .groupBy("seller_key", "fk_fornecedor").agg(F.min("first").alias("first")))
     known = sellers.select(F.col("name").alias("seller_key"), "fk_fornecedor")
@@ -109,13 +114,13 @@ def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame) ->
 def upsert_products(obs: DataFrame, products: DataFrame) -> DataFrame:
     """New product rows for codes the dimension lacks; attributes from the first title."""
     firsts = obs.groupBy("product_code").agg(
-        F.min_by("produto", _ORDER).alias("title"), F.min(_ORDER).alias("first"))
+        F.min_by("produto", _order()).alias("title"), F.min(_order()).alias("first"))
     known = products.select(F.col("code").alias("product_code"))
     new = firsts.join(known, "product_code", "left_anti")
     new = assign_ordinals(new, ["first", "product_code"], "id_product", _next_id(products, "id_product"))
-    brand = brand_of("title")
-    return new.select("id_product", brand.alias("brand"), F.col("product_code").alias("code"),
-                      model_of("title", brand).alias("model"), variant_of("title").alias("variante"))
+    new = new.withColumn("brand", brand_of("title"))
+    return new.select("id_product", "brand", F.col("product_code").alias("code"),
+                      model_of("title", F.col("brand")).alias("model"), variant_of("title").alias("variante"))
 
 
 def build_listings(accepted: DataFrame, suppliers: DataFrame, sellers: DataFrame, products: DataFrame,
@@ -162,7 +167,7 @@ def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None) -> Lo
     The prepared batch is checkpointed, so every part below reads the same
     materialised rows.  Rejected rows never stop the batch.
     """
-    prepared = prepare_batch(raw, now).checkpoint(eager=True)
+    prepared = materialize(prepare_batch(raw, now), "batch")
     obs = observations(prepared)
     new_sup = upsert_suppliers(obs, star.fornecedores)
     all_sup = star.fornecedores.select(*[f.name for f in SUPPLIERS.fields]).unionByName(new_sup)

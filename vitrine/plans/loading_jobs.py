@@ -18,6 +18,7 @@ from vitrine.plans.cleaning_jobs import (_FRETE_SQL, _PRICE_SQL, _RATING_SQL, _S
 from vitrine.plans.load import ingest
 from vitrine.plans.report_jobs import CHEAPEST_PRODUCTS_SQL, REPORT_VIEW_SQL
 from vitrine.session import fresh_folder
+from vitrine.session import materialize
 from vitrine.sources.star import StarLocation, read_star, read_star_tables
 from vitrine.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def upsert_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller rows the snapshots add to the stored dimension."""
     star = read_star(spark, tables_dir)
-    obs = _observations(spark, tables_dir).checkpoint(eager=True)
+    obs = materialize(_observations(spark, tables_dir), "batch")
     new_sup = W.upsert_suppliers(obs, star.fornecedores)
     return W.upsert_sellers(obs, star.fornecedores.unionByName(new_sup), star.sellers)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "vitrine", master: str | None = None,
@@ -67,3 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root, named after its purpose."""
     return f"{checkpoint_root(spark)}/vitrine-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in a fresh shared folder and read it back.
+
+    This cuts the lineage: later uses read the stored rows instead of
+    recomputing them, and a lost executor cannot change values computed with
+    non-deterministic functions (such as row positions).
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
