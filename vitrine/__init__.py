@@ -15,3 +15,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to executors by value.
+
+    Python code that runs in tasks (the Arrow UDFs and file decoders) then
+    needs no installation of this package on the executors.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_by_value()

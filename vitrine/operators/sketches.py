@@ -1,0 +1,62 @@
+"""Approximate most-observed products with a mergeable frequency summary.
+
+Each task keeps, per store, a Misra-Gries summary of at most ``m`` product
+counters (``m + 1 >= 1 / eps``): counts are added batch by batch and, when
+more than ``m`` counters exist, the ``(m+1)``-th largest count is subtracted
+from all of them and non-positive ones are dropped.  Every kept counter
+under-estimates its true count by at most ``N_task / (m + 1)``.  Only these
+summaries -- at most ``m`` rows per store per task -- are shuffled and summed,
+so the total error is at most ``eps * N`` per store whatever the number of
+tasks, and memory per task is bounded however skewed the products are.
+
+Guarantees per store (``N`` rows): a reported count is within ``eps * N``
+below the true count; a reported product's true count is at least the k-th
+largest true count minus ``2 * eps * N``; a product whose true count exceeds
+the k-th largest by more than ``2 * eps * N`` is reported.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: dict, m: int) -> dict:
+    if len(counts) <= m:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[m]
+    return {k: v - cut for k, v in counts.items() if v - cut > 0}
+
+
+def frequent_items(df: DataFrame, group_col: str, item_col: str, eps: float = 0.001) -> DataFrame:
+    """``(group, item, n_lower)``: summed per-task summaries of item counts per group."""
+    m = max(1, math.ceil(1.0 / eps) - 1)
+
+    def summarize(batches):
+        summaries: dict = {}
+        for pdf in batches:
+            counts = pdf.groupby([group_col, item_col], dropna=False).size()
+            for (g, item), n in counts.items():
+                s = summaries.setdefault(g, {})
+                s[item] = s.get(item, 0) + int(n)
+            for g in list(summaries):
+                summaries[g] = _reduce(summaries[g], m)
+        rows = [(g, item, n) for g, s in summaries.items() for item, n in s.items()]
+        yield pd.DataFrame(rows, columns=[group_col, item_col, "n"])
+
+    schema = f"{group_col} string, {item_col} string, n long"
+    partial = df.select(F.col(group_col).cast("string"), F.col(item_col).cast("string")).mapInPandas(
+        summarize, schema)
+    return partial.groupBy(group_col, item_col).agg(F.sum("n").alias("n_lower"))
+
+
+def approx_most_observed_products(view: DataFrame, k: int = 5, eps: float = 0.001) -> DataFrame:
+    """Per store, at most k product codes by estimated row count, within ``eps * N``."""
+    est = frequent_items(view, "fornecedor", "product_code", eps)
+    w = Window.partitionBy("fornecedor").orderBy(F.col("n_lower").desc(), F.col("product_code").asc())
+    return (est.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= k)
+            .select("fornecedor", "rank", "product_code", F.col("n_lower").cast("long").alias("n_rows")))

@@ -329,6 +329,13 @@ FROM (SELECT v.id_product, v.brand, v.model, v.fornecedor, v.date, avg(v.price)
       GROUP BY 1, 2, 3, 4, 5)""")
 
 
+def approx_most_observed_products(spark: SparkSession, tables_dir: str, k: int = 5,
+                                  eps: float = 0.001) -> DataFrame:
+    """Per store, the k most observed product codes, counted with a bounded-memory summary."""
+    from vitrine.operators.sketches import approx_most_observed_products as approx
+    return approx(_view(spark, tables_dir), k, eps)
+
+
 # --- whole report jobs ------------------------------------------------------------
 
 def export_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

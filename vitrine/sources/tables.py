@@ -28,3 +28,12 @@ def read_table_in_order(spark: SparkSession, tables_dir: str, name: str) -> Data
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can read the table from.
+
+    A stream source needs a folder or a glob; this glob matches exactly the
+    table's file (or folder) and nothing beside it.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
