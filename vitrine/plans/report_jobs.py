@@ -15,7 +15,7 @@ from vitrine.operators import reports as R
 from vitrine.operators import view as V
 from vitrine.session import fresh_folder
 from vitrine.sources.rankings import write_rankings as write_ranking_files
-from vitrine.sources.star import read_star
+from vitrine.sources.star import read_star as _read_star
 
 # DuckDB: Unicode white space as Spark's (?U)\s sees it.
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -59,19 +59,30 @@ def _with_view(body: str) -> str:
 
 
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.report_view(read_star(spark, tables_dir))
+    return V.report_view(_read_star(spark, tables_dir))
 
 
 # --- the view and its parts -------------------------------------------------
 
+def read_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact table, exactly as stored (the dimensions are read alongside)."""
+    star = _read_star(spark, tables_dir)
+    for dim in (star.fornecedores, star.sellers, star.products):
+        dim.schema  # resolve each dimension's files now, so a missing table fails here
+    return star.listings
+
+
+READ_STAR_SQL = "SELECT * FROM listings"
+
+
 def denormalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact joined to its supplier (raw name), seller and product."""
-    return V.denormalize(read_star(spark, tables_dir))
+    return V.denormalize(_read_star(spark, tables_dir))
 
 
 def canonicalize_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier names mapped to canonical store names."""
-    return V.canonicalize_stores(read_star(spark, tables_dir).fornecedores)
+    return V.canonicalize_stores(_read_star(spark, tables_dir).fornecedores)
 
 
 CANONICALIZE_STORES_SQL = f"SELECT id_fornecedor, name, {STORE_NAME_SQL} AS store FROM fornecedores"
@@ -79,7 +90,7 @@ CANONICALIZE_STORES_SQL = f"SELECT id_fornecedor, name, {STORE_NAME_SQL} AS stor
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day of each joined fact, and its rating voided outside [0, 5]."""
-    return V.coerce_measures(V.denormalize(read_star(spark, tables_dir))).select(
+    return V.coerce_measures(V.denormalize(_read_star(spark, tables_dir))).select(
         "id_list", "avaliacao", "date")
 
 
@@ -89,7 +100,7 @@ COERCE_MEASURES_SQL = f"""SELECT id_list, CASE WHEN avaliacao BETWEEN 0 AND 5 TH
 
 def keep_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of the two tracked stores, with the canonical store name."""
-    return V.keep_stores(read_star(spark, tables_dir)).select("id_list", "fornecedor")
+    return V.keep_stores(_read_star(spark, tables_dir)).select("id_list", "fornecedor")
 
 
 KEEP_STORES_SQL = _with_view("SELECT id_list, fornecedor FROM v")
@@ -97,7 +108,7 @@ KEEP_STORES_SQL = _with_view("SELECT id_list, fornecedor FROM v")
 
 def add_total_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price plus shipping of every joined fact, NULL counted as 0."""
-    return V.add_total_price(V.denormalize(read_star(spark, tables_dir))).select("id_list", "total_price")
+    return V.add_total_price(V.denormalize(_read_star(spark, tables_dir))).select("id_list", "total_price")
 
 
 ADD_TOTAL_PRICE_SQL = f"""SELECT id_list, CAST(COALESCE(price, 0) + COALESCE(frete_price, 0) AS DECIMAL(13,2))
