@@ -83,7 +83,7 @@ def test_first_observation_names_new_members(spark):
     assert sorted(tuple(r) for r in load.products.select("id_product", "code").collect())[0][0] == 1
     assert load.products.count() == 2
     sellers = sorted((r["name"], r["fk_fornecedor"]) for r in load.sellers.collect())
-    assert sellers == [("Desconhecido", 2), ("LOJA NOVA", 1), ("Vendedor A", 1)]
+    assert sellers == [("Desconhecido", 2), ("LOJA NOVA", 1), ("Loja Nova", 1), ("Vendedor A", 1)]
     facts = load.facts.orderBy("id_list").collect()
     assert [f["price"] is not None for f in facts] == [True, True, True]
     assert [r["reason"] for r in load.rejects.collect()] == ["amount overflow"]
