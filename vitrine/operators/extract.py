@@ -101,7 +101,11 @@ def page_fields(pages: DataFrame) -> DataFrame:
     step = step.select("*", J.jsonld_price_candidates(F.col("jsonld")).alias("jsonld_cands"),
                        dom_candidates("html", F.col("site")).alias("dom_cands"),
                        sold_by("html").alias("sold_by"))
-    step = step.drop("html").withColumn("norm", normalized_candidates(F.concat("jsonld_cands", "dom_cands")))
+    step = step.drop("html").select(
+        "*", normalized_candidates(F.concat("jsonld_cands", "dom_cands")).alias("norm"),
+        J.rating_entries(F.col("jsonld")).alias("ratings"))
+    step = step.select("*", J.first_rating(F.col("ratings")).alias("rating_text"),
+                       J.first_count(F.col("ratings")).alias("avaliacoes_qtd"))
     best = F.array_min("norm")
     return step.select(
         "fetch_id", "url", "fetched_at", "duration_s", "error", "site", "jsonld", "jsonld_cands", "dom_cands",
@@ -112,8 +116,8 @@ def page_fields(pages: DataFrame) -> DataFrame:
         price_audit_text(F.col("norm")).alias("preco_debug"),
         F.coalesce(J.jsonld_seller(F.col("jsonld")), F.col("sold_by"), host_seller("url"), F.lit(""))
         .alias("fornecedor"),
-        J.jsonld_rating(F.col("jsonld")).alias("avaliacao"),
-        J.jsonld_review_count(F.col("jsonld")).alias("avaliacoes_qtd"))
+        F.coalesce(J.normalize_rating(F.col("rating_text")), F.lit("")).alias("avaliacao"),
+        "avaliacoes_qtd")
 
 
 def extract_jsonld(pages: DataFrame) -> DataFrame:
