@@ -65,8 +65,10 @@ def test_rankings_files_round_trip(spark, sf001, scratch):
     view = V.report_view(read_star(spark, sf001))
     latest = V.latest_observations(view)
     cheap, best = R.cheapest_products(latest), R.best_rated_products(latest)
-    back = write_rankings(cheap, best, f"{scratch}/rank")
-    assert sorted(f for f in os.listdir(f"{scratch}/rank") if not f.startswith(".")) == ["rank_top5_mais_baratos.csv", "rank_top5_melhor_avaliados.csv"]
+    write_rankings(best.withColumnRenamed("avaliacao", "price"), best, f"{scratch}/rank")
+    back = write_rankings(cheap, best, f"{scratch}/rank")  # replaces the files written just before
+    files = sorted(f for f in os.listdir(f"{scratch}/rank") if not f.startswith("."))
+    assert files == ["rank_top5_mais_baratos.csv", "rank_top5_melhor_avaliados.csv"]
     want = [("mais_baratos", r["rank"], r["id_product"], r["brand"], r["model"], r["product_code"], r["price"])
             for r in cheap.collect()]
     want += [("melhor_avaliados", r["rank"], r["id_product"], r["brand"], r["model"], r["product_code"],

@@ -20,9 +20,9 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write a small, already ordered result as one CSV file named ``file_name``.
 
     The rows are written by one task into a staging folder created here, the
-    part file is moved to ``folder/file_name`` (replacing an earlier file) and
-    the staging folder is removed.  Meant for top-k outputs, whose size is
-    bounded by k.
+    part file is renamed onto ``folder/file_name`` in one step (an earlier file
+    there is replaced by the rename) and the staging folder is removed.  Meant
+    for top-k outputs, whose size is bounded by k.
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging_{file_name}"
@@ -32,9 +32,11 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     jvm = spark.sparkContext._jvm
     parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(parts[0], target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(parts[0], target, options)
     fs.delete(staging_path, True)
     return f"{folder.rstrip('/')}/{file_name}"
 
