@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import compare
 from vitrine.operators import reports as R

@@ -21,9 +21,6 @@ from vitrine.functions.text import clean_text, col_, nonempty
 
 CANDIDATE = T.StructType([T.StructField("text", T.StringType()), T.StructField("source", T.StringType())])
 
-OFFER_COLUMNS = ["seq", "fetch_id", "produto", "url", "fonte_coluna", "preco", "preco_num", "fornecedor",
-                 "avaliacao", "avaliacoes_qtd", "frete_valor", "frete_prazo", "frete_metodo", "data_coleta",
-                 "duracao_s", "status", "erro", "preco_debug"]
 
 
 def authority(url: Column | str) -> Column:

@@ -9,7 +9,6 @@ that states what the job returns; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import reports as R
 from vitrine.operators import view as V
@@ -66,10 +65,7 @@ def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact table, exactly as stored (the dimensions are read alongside)."""
-    star = _read_star(spark, tables_dir)
-    for dim in (star.fornecedores, star.sellers, star.products):
-        dim.schema  # resolve each dimension's files now, so a missing table fails here
-    return star.listings
+    return _read_star(spark, tables_dir).listings
 
 
 READ_STAR_SQL = "SELECT * FROM listings"
