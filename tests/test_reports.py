@@ -17,7 +17,8 @@ WITH_SQL = ["canonicalize_stores", "coerce_measures", "keep_stores", "add_total_
             "latest_observations", "daily_price_trend", "filtered_daily_price_trend", "store_mean_price",
             "price_rating_points", "price_rating_fit", "total_price_share", "daily_pct_change", "product_coverage",
             "product_timelines", "cheapest_products", "best_rated_products", "most_observed_products",
-            "most_observed_trend", "product_catalog", "best_covered_products", "best_covered_timelines"]
+            "most_observed_trend", "product_catalog", "best_covered_products", "best_covered_timelines",
+            "store_price_gap"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -133,3 +134,11 @@ def test_unused_columns_are_pruned_at_the_scan(spark, sf001):
     assert fact_scans, plan
     for seg in fact_scans:
         assert "prazo_entrega" not in seg.split(">")[0] and "url" not in seg.split(">")[0]
+
+
+def test_store_price_gap(spark):
+    star = small_star(spark, [(1, 1, 10, None, 1), (1, 2, 12, None, 1), (1, 2, None, None, 1),
+                              (2, 1, 5, None, 1), (1, 1, 9, None, 2), (1, 2, 9, None, 2)])
+    got = sorted((r["id_product"], r["date"].day, r["gap"], r["cheaper_store"])
+                 for r in R.store_price_gap(V.report_view(star)).collect())
+    assert got == [(1, 1, 2.0, "KaBuM!"), (1, 2, 0.0, "tie")]

@@ -229,3 +229,30 @@ def best_covered_timelines(view: DataFrame, k: int = 5, min_days: int = 2) -> Da
     rows = view.join(F.broadcast(top.select("id_product")), "id_product", "left_semi")
     return (_daily_product_means(rows).join(F.broadcast(top), "id_product", "inner")
             .select("id_product", "title", "fornecedor", "date", "price_mean"))
+
+
+def store_price_gap(view: DataFrame, stores: tuple[str, str] = ("KaBuM!", "Magalu")) -> DataFrame:
+    """Per product and day seen in both stores: each store's mean price and the gap.
+
+    One grouping per (product, day) with conditional sums, so the two stores
+    are compared without joining raw rows and a hot product is combined on the
+    map side.  ``gap`` is the second store's mean minus the first's;
+    ``cheaper_store`` names the lower one (``tie`` when equal).
+    """
+    a, b = stores
+
+    def mean_of(store: str) -> F.Column:
+        price = F.when(F.col("fornecedor") == store, F.col("price"))
+        return F.sum(price).cast("double") / F.count(price)
+
+    daily = (view.filter(F.col("date").isNotNull())
+             .groupBy("id_product", "product_code", "date")
+             .agg(mean_of(a).alias("first_mean"), mean_of(b).alias("second_mean")))
+    both = daily.filter(F.col("first_mean").isNotNull() & F.col("second_mean").isNotNull())
+    return both.select(
+        "id_product", "product_code", "date",
+        F.col("first_mean").alias("kabum_mean"), F.col("second_mean").alias("magalu_mean"),
+        (F.col("second_mean") - F.col("first_mean")).alias("gap"),
+        F.when(F.col("first_mean") < F.col("second_mean"), F.lit(a))
+        .when(F.col("second_mean") < F.col("first_mean"), F.lit(b)).otherwise(F.lit("tie")).alias("cheaper_store"))
+

@@ -343,6 +343,20 @@ def approx_most_observed_products(spark: SparkSession, tables_dir: str, k: int =
     return approx(_view(spark, tables_dir), k, eps)
 
 
+def store_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and day observed in both stores: each store's mean price and the gap."""
+    return R.store_price_gap(_view(spark, tables_dir))
+
+
+STORE_PRICE_GAP_SQL = _with_view("""SELECT id_product, product_code, date, k AS kabum_mean, m AS magalu_mean,
+  m - k AS gap, CASE WHEN k < m THEN 'KaBuM!' WHEN m < k THEN 'Magalu' ELSE 'tie' END AS cheaper_store
+FROM (SELECT id_product, product_code, date,
+             avg(price) FILTER (WHERE fornecedor = 'KaBuM!') AS k,
+             avg(price) FILTER (WHERE fornecedor = 'Magalu') AS m
+      FROM v WHERE date IS NOT NULL GROUP BY 1, 2, 3)
+WHERE k IS NOT NULL AND m IS NOT NULL""")
+
+
 # --- whole report jobs ------------------------------------------------------------
 
 def export_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
