@@ -4,7 +4,8 @@ A star lives in a *location*: a writable root folder with one dataset per
 table (``<root>/<table>/load=<id>/part-*.parquet``), optionally on top of a
 read-only *seed* folder holding an existing star as ``<table>.parquet`` files.
 Loads only ever append: each load writes its new rows into its own
-``load=<id>`` folder, dimensions first, facts last, and never rewrites rows
+``load=<id>`` folder (facts further split by ``created_month``), dimensions
+first, facts last, and never rewrites rows
 that are already stored.  Re-running a load with the same id replaces that
 load's folders, which makes retries idempotent.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.sources.tables import table_path
@@ -124,5 +126,9 @@ def write_star(delta: Star, location: StarLocation, load_id: str) -> None:
     """
     for name in (*DIMENSIONS, "listings"):
         df = _conform(delta.table(name), SCHEMAS[name])
-        (df.write.mode("overwrite")
-         .parquet(f"{location.dataset(name)}/load={load_id}"))
+        writer = df.write.mode("overwrite")
+        if name == "listings":
+            # facts are laid out by collection month, so reads bounded in time skip other months
+            df = df.withColumn("created_month", F.date_format("created_at", "yyyy-MM"))
+            writer = df.write.mode("overwrite").partitionBy("created_month")
+        writer.parquet(f"{location.dataset(name)}/load={load_id}")
