@@ -132,3 +132,42 @@ def write_star(delta: Star, location: StarLocation, load_id: str) -> None:
             df = df.withColumn("created_month", F.date_format("created_at", "yyyy-MM"))
             writer = df.write.mode("overwrite").partitionBy("created_month")
         writer.parquet(f"{location.dataset(name)}/load={load_id}")
+
+
+def read_star_jdbc(spark: SparkSession, url: str, properties: dict[str, str], fact_partitions: int = 64,
+                   tables: dict[str, str] | None = None) -> Star:
+    """Read the star from a relational database.
+
+    ``tables`` maps our table names to the database's (default: the same names).
+    The fact table is read in ``fact_partitions`` parallel range queries on
+    ``id_list`` between its current minimum and maximum; the dimensions are
+    read as single queries.
+    """
+    names = tables or {}
+    frames = {}
+    for name in DIMENSIONS:
+        frames[name] = _conform(spark.read.jdbc(url, names.get(name, name), properties=properties), SCHEMAS[name])
+    facts_table = names.get("listings", "listings")
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(id_list) AS lo, MAX(id_list) AS hi FROM {facts_table}) b",
+                             properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        facts = spark.read.jdbc(url, facts_table, properties=properties)
+    else:
+        facts = spark.read.jdbc(url, facts_table, column="id_list", lowerBound=int(bounds["lo"]),
+                                upperBound=int(bounds["hi"]) + 1, numPartitions=fact_partitions,
+                                properties=properties)
+    frames["listings"] = _conform(facts, LISTINGS)
+    return Star(**frames)
+
+
+def write_star_jdbc(delta: Star, url: str, properties: dict[str, str],
+                    tables: dict[str, str] | None = None) -> None:
+    """Append a load's new rows to database tables: dimensions first, then facts.
+
+    Each table is appended with batched inserts from every partition in
+    parallel; the ids are the ones the load assigned.
+    """
+    names = tables or {}
+    for name in (*DIMENSIONS, "listings"):
+        (_conform(delta.table(name), SCHEMAS[name]).write.mode("append")
+         .jdbc(url, names.get(name, name), properties=properties))
