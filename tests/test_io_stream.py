@@ -93,7 +93,7 @@ def test_streamed_trend_and_ranking_equal_batch_also_after_restart(spark, sf001,
     trend = SJ.daily_price_trend_stream(spark, src, dims, f"{scratch}/t/out", f"{scratch}/t/ck")
     ok, msg = rows_equal([tuple(r) for r in trend.collect()], [tuple(r) for r in R.daily_price_trend(view).collect()])
     assert ok, msg
-    assert len(SJ._epoch_dirs(spark, f"{scratch}/t/out")) == 4
+    assert len(SJ._epoch_dirs(spark, f"{scratch}/t/out")) == 2  # older epochs of the run are pruned
     cheap = SJ.cheapest_products_stream(spark, src, dims, f"{scratch}/c/out", f"{scratch}/c/ck")
     want = R.cheapest_products(view).collect()
     ok, msg = rows_equal([tuple(r) for r in cheap.collect()], [tuple(r) for r in want])
