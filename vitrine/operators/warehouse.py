@@ -84,13 +84,14 @@ def _next_id(dim: DataFrame, id_col: str) -> int:
     return int(top or 0) + 1
 
 
-def upsert_suppliers(obs: DataFrame, suppliers: DataFrame) -> DataFrame:
+def upsert_suppliers(obs: DataFrame, suppliers: DataFrame, next_id: int | None = None) -> DataFrame:
     """New supplier rows for codes the dimension lacks (first-seen name, or ``Desconhecido``)."""
     firsts = obs.groupBy("supplier_code").agg(
         F.min_by("supplier_name", _order()).alias("name"), F.min(_order()).alias("first"))
     known = suppliers.select(F.col("code").alias("supplier_code"))
     new = firsts.join(known, "supplier_code", "left_anti")
-    new = assign_ordinals(new, ["first", "supplier_code"], "id_fornecedor", _next_id(suppliers, "id_fornecedor"))
+    new = assign_ordinals(new, ["first", "supplier_code"], "id_fornecedor",
+                          next_id or _next_id(suppliers, "id_fornecedor"))
     return new.select("id_fornecedor",
                       F.when(F.col("name") == "", F.lit(UNKNOWN_PARTY)).otherwise(F.col("name")).alias("name"),
                       F.col("supplier_code").alias("code"))
@@ -100,24 +101,27 @@ def _supplier_ids(suppliers: DataFrame) -> DataFrame:
     return suppliers.groupBy(F.col("code").alias("supplier_code")).agg(F.min("id_fornecedor").alias("fk_fornecedor"))
 
 
-def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame) -> DataFrame:
+def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame,
+                   next_id: int | None = None) -> DataFrame:
     """New seller rows for (name, supplier) pairs the dimension lacks (byte-equal names)."""
     pairs = obs.groupBy("seller_key", "supplier_code").agg(F.min(_order()).alias("first"))
     pairs = (pairs.join(_supplier_ids(suppliers), "supplier_code", "inner")
              .groupBy("seller_key", "fk_fornecedor").agg(F.min("first").alias("first")))
     known = sellers.select(F.col("name").alias("seller_key"), "fk_fornecedor")
     new = pairs.join(known, ["seller_key", "fk_fornecedor"], "left_anti")
-    new = assign_ordinals(new, ["first", "seller_key", "fk_fornecedor"], "id_seller", _next_id(sellers, "id_seller"))
+    new = assign_ordinals(new, ["first", "seller_key", "fk_fornecedor"], "id_seller",
+                          next_id or _next_id(sellers, "id_seller"))
     return new.select("id_seller", F.col("seller_key").alias("name"), "fk_fornecedor")
 
 
-def upsert_products(obs: DataFrame, products: DataFrame) -> DataFrame:
+def upsert_products(obs: DataFrame, products: DataFrame, next_id: int | None = None) -> DataFrame:
     """New product rows for codes the dimension lacks; attributes from the first title."""
     firsts = obs.groupBy("product_code").agg(
         F.min_by("produto", _order()).alias("title"), F.min(_order()).alias("first"))
     known = products.select(F.col("code").alias("product_code"))
     new = firsts.join(known, "product_code", "left_anti")
-    new = assign_ordinals(new, ["first", "product_code"], "id_product", _next_id(products, "id_product"))
+    new = assign_ordinals(new, ["first", "product_code"], "id_product",
+                          next_id or _next_id(products, "id_product"))
     new = new.withColumn("brand", brand_of("title"))
     return new.select("id_product", "brand", F.col("product_code").alias("code"),
                       model_of("title", F.col("brand")).alias("model"), variant_of("title").alias("variante"))
@@ -161,22 +165,41 @@ class Load:
         return Star(self.suppliers, self.sellers, self.products, self.facts)
 
 
-def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None) -> Load:
+ID_COLUMNS = {"fornecedores": "id_fornecedor", "sellers": "id_seller", "products": "id_product",
+              "listings": "id_list"}
+
+
+def max_ids(star: Star) -> dict[str, int]:
+    """Largest id of each star table (0 when empty), all four in one job."""
+    parts = [star.table(name).agg(F.lit(name).alias("t"), F.max(col).cast("long").alias("m"))
+             for name, col in ID_COLUMNS.items()]
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    found = {r["t"]: r["m"] for r in table.collect()}
+    return {name: int(found.get(name) or 0) for name in ID_COLUMNS}
+
+
+def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None,
+               known_max_ids: dict[str, int] | None = None) -> Load:
     """Clean one raw batch and compute what it adds to ``star`` (nothing is written).
 
-    The prepared batch is checkpointed, so every part below reads the same
-    materialised rows.  Rejected rows never stop the batch.
+    The prepared batch is written once, so every part below reads the same
+    materialised rows.  Rejected rows never stop the batch.  ``known_max_ids``
+    (largest id per table, when the caller keeps track of them) spares the
+    scans of the star's id columns.
     """
     prepared = materialize(prepare_batch(raw, now), "batch")
     obs = observations(prepared)
-    new_sup = upsert_suppliers(obs, star.fornecedores)
+    nxt = {k: v + 1 for k, v in (known_max_ids or max_ids(star)).items()}
+    new_sup = upsert_suppliers(obs, star.fornecedores, nxt["fornecedores"])
     all_sup = star.fornecedores.select(*[f.name for f in SUPPLIERS.fields]).unionByName(new_sup)
-    new_sel = upsert_sellers(obs, all_sup, star.sellers)
+    new_sel = upsert_sellers(obs, all_sup, star.sellers, nxt["sellers"])
     all_sel = star.sellers.select(*[f.name for f in SELLERS.fields]).unionByName(new_sel)
-    new_prod = upsert_products(obs, star.products)
+    new_prod = upsert_products(obs, star.products, nxt["products"])
     all_prod = star.products.select(*[f.name for f in PRODUCTS.fields]).unionByName(new_prod)
     accepted = prepared.filter(F.col("reason").isNull())
-    facts = build_listings(accepted, all_sup, all_sel, all_prod, _next_id(star.listings, "id_list"))
+    facts = build_listings(accepted, all_sup, all_sel, all_prod, nxt["listings"])
     rejects = prepared.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
     tally = prepared.agg(
         F.count(F.lit(1)).alias("rows_read"),
