@@ -50,7 +50,11 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already have enough partitions -- any large table -- are left
     as they are, so no shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a session without direct access to partitions: leave the input as it is
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
