@@ -418,7 +418,8 @@ def product_reports(spark: SparkSession, tables_dir: str, like: str | None = Non
     out = (timelines.join(catalog, "id_product", "inner")
            .select("id_product", "title", "slug", "fornecedor", "date", "price_mean"))
     folder = out_dir or fresh_folder(spark, "product-reports")
-    out.write.mode("overwrite").partitionBy("slug").parquet(f"{folder}/timelines")
+    # one file per product: timelines are already aggregated (days x stores rows per product)
+    out.repartition("slug").write.mode("overwrite").partitionBy("slug").parquet(f"{folder}/timelines")
     R.best_covered_timelines(view, 5, min_days).write.mode("overwrite").parquet(f"{folder}/top5")
     result = spark.read.schema(out.schema).parquet(f"{folder}/timelines")
     return result.select("id_product", "title", "slug", "fornecedor", "date", "price_mean")
