@@ -62,3 +62,42 @@ def test_value_fallback_for_link_columns(spark):
                                "nome string, coluna2 string, coluna3 string")
     roles = [(r["column"], r["role"]) for r in WL.profile_watchlist(df).collect()]
     assert roles == [("nome", "name"), ("coluna2", "link"), ("coluna3", "link")]
+
+
+def test_page_html_never_meets_a_join_or_aggregate_shuffle(spark, sf001):
+    """Pages are reduced to their fields before the join with the links.
+
+    (A round-robin spread of a small single-file input may move pages between
+    tasks locally; it is skipped whenever the input has enough partitions.)
+    """
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")  # the shuffle-join plan a large watchlist would get
+    try:
+        plan = EJ.extract_offers(spark, sf001)._jdf.queryExecution().executedPlan()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    exchanges = []
+
+    def walk(node):
+        name = node.nodeName()
+        if "AdaptiveSparkPlan" in name:
+            walk(node.executedPlan())
+            return
+        if "Exchange" in name and "hashpartitioning" in node.toString():
+            exchanges.append(node)
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(plan)
+    assert exchanges
+    for ex in exchanges:
+        cols = [a.name() for a in scala_list(ex.output())]
+        assert "html" not in cols, cols
+
+
+def scala_list(seq):
+    return [seq.apply(i) for i in range(seq.size())]
