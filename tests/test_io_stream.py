@@ -125,3 +125,18 @@ def test_sketch_bounds_against_exact_counts(spark, sf001):
         for (s, code), c in exact.items():
             if s == store and c > kth + 2 * eps * n:
                 assert code in reported
+
+
+def test_offer_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
+    from vitrine.plans.extraction_jobs import offers_from, unpivot_links
+    pages = read_table(spark, sf001, "page_fetches")
+    for i in range(3):
+        pages.filter(F.col("fetch_id") % 3 == i).coalesce(1).write.parquet(f"{scratch}/pages/part={i}")
+    links = unpivot_links(spark, sf001)
+    first = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck")
+    n = first.count()
+    again = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck")
+    want = offers_from(links, pages).filter(F.col("fetch_id").isNotNull())
+    assert again.count() == n == want.count()
+    ok, msg = rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in want.select(*again.columns).collect()])
+    assert ok, msg
