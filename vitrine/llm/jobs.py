@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import exact_copies, mixing, simhash
+from vitrine.llm import byte_pairs, exact_copies, mixing, neighbours, personal_data, quality, simhash
 from vitrine.sources.tables import read_table
 
 
+#: Documents at least this likely to be good are kept.
+GOOD_ENOUGH = 0.3
+#: The vocabulary file within the folder of tokenizers.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, for every document."""
     return exact_copies.find_exact_copies(read_table(spark, tables_dir, "documents"))
@@ -22,3 +31,61 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a training order that evens out the sources."""
     docs = read_table(spark, tables_dir, "documents")
     return mixing.mix_sources(docs.select("doc_id", "source"))
+
+
+def encoded_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and digests of the token ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder that holds ``VOCABULARY``; by default the one named by the
+    environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_pairs.read_vocabulary(docs.sparkSession, f"{folder}/{VOCABULARY}")
+    encoded = byte_pairs.encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
+    decoded = byte_pairs.decode_ids(encoded, vocabulary)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document encodes to tokens, and that it decodes to itself."""
+    return encoded_documents(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data.
+
+    ``base_sha256`` is a digest of the spans that patterns alone define; ``spans`` lists all.
+    """
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base, spans = ("email", "ip", "card", "phone"), F.col("personal_data")
+    counts = [F.size(F.array_remove(F.transform(spans, lambda s: s["kind"] == kind), False)).cast("long").alias(f"n_{kind}")
+              for kind in base]
+    of_base = F.filter(spans, lambda s: s["kind"].isin(*base))
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(of_base), 256).alias("base_sha256"),
+                        personal_data.span_list(spans).alias("spans"))
+
+
+def judged_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with the ``score`` of a quality model fitted to the labels outside the held-out fifth."""
+    spark = docs.sparkSession
+    labels = read_table(spark, tables_dir, "labels").filter(~quality.held_out("doc_id"))
+    model = quality.fit_quality(read_table(spark, tables_dir, "documents"), labels)
+    return quality.score_quality(docs, model)
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    scored = judged_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tables_dir)
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector.
+
+    The bound's factor of 3 finds over 99 % of them; see ``neighbours``.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10, factor=3.0)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.session import materialize
 
 BITS = 64
 SEED = 42
@@ -225,7 +226,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     grouped, but don't name a group unless all rows with their fingerprint have none.
     Other columns are ignored.  An empty table gives an empty result.
     """
-    prints = add_fingerprints(docs, id_col, text_col, shingle)
+    prints = materialize(add_fingerprints(docs, id_col, text_col, shingle), "fingerprints")  # read several times below
     different = prints.groupBy("bits").agg(F.min("id").alias("id"))
     groups = connected_components(near_links(different.filter("id is not null"), distance))
     named = (different.join(groups, different["id"] == groups["node"], "left")
