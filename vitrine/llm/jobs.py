@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, exact_copies, mixing, neighbours, personal_data, quality, simhash
+from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, personal_data, quality, simhash
 from vitrine.sources.tables import read_table
 
 
@@ -34,23 +34,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and digests of the token ids and of the text decoded from them.
+    """The documents with their ``token_ids``, and in ``decoded`` the bytes that these decode to.
 
     ``tokenizers`` is the folder that holds ``VOCABULARY``; by default the one named by the
     environment variable TOKENIZER_DIR.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     vocabulary = byte_pairs.read_vocabulary(docs.sparkSession, f"{folder}/{VOCABULARY}")
-    encoded = byte_pairs.encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
-    decoded = byte_pairs.decode_ids(encoded, vocabulary)
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocabulary), vocabulary)
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How every document encodes to tokens, and that it decodes to itself."""
-    return encoded_documents(read_table(spark, tables_dir, "documents"))
+    """How many tokens every document has, with digests of their ids and of the text they decode to."""
+    encoded = encoded_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,17 +66,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         personal_data.span_list(spans).alias("spans"))
 
 
-def judged_documents(docs: DataFrame, tables_dir: str) -> DataFrame:
+def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with the ``score`` of a quality model fitted to the labels outside the held-out fifth."""
-    spark = docs.sparkSession
-    labels = read_table(spark, tables_dir, "labels").filter(~quality.held_out("doc_id"))
-    model = quality.fit_quality(read_table(spark, tables_dir, "documents"), labels)
-    return quality.score_quality(docs, model)
+    return quality.score_quality(docs, quality.fit_quality(docs, labels.filter(~quality.held_out("doc_id"))))
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is of good quality."""
-    scored = judged_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tables_dir)
+    scored = judged_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                              read_table(spark, tables_dir, "labels"))
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
@@ -89,3 +86,9 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10, factor=3.0)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, with triples counted in all documents."""
+    model = languages.fit_languages(read_table(spark, tables_dir, "documents"))
+    return languages.identify_languages(read_table(spark, tables_dir, "pages"), model)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Texts are compressed in blocks of so many bytes, so that the dictionary counts throughout.
 BLOCK = 2048
-DICTIONARY_BYTES = 112_640
+DICTIONARY_BYTES = 400_000
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,8 @@ class QualityModel:
 
     def scorer(self):
         """A function from a text to the probability that it is good."""
-        good, bad = (zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d), write_dict_id=False,
-                                              write_content_size=False) for d in (self.good, self.bad))
+        good, bad = (zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d) if d else None,
+                                              write_dict_id=False, write_content_size=False) for d in (self.good, self.bad))
 
         def score(text: str | None) -> float:
             x = self.slope * _difference(text, good, bad) + self.offset
@@ -63,8 +63,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     The fit uses a bounded sample: ``sample_rows`` rows of each label for the
     dictionaries, from which ``sample_blocks`` blocks of text are drawn, and as many other
-    rows for the logistic curve.  Rows with a NULL id or label are left out.  Fails if one
-    of the labels has too little text to build a dictionary.
+    rows for the logistic curve.  Rows with a NULL id or label are left out.  Where a label has
+    no text at all, the model falls back on the labels' shares.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter(
         "id is not null and label in (0, 1)").distinct()
@@ -75,9 +75,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
               .select("id", "label", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))))
     draw = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id", "pos"), "id", "pos"))
     drawn = blocks.withColumn("draw", draw).filter(F.col("draw") <= sample_blocks).select("label", "col").collect()
-    good, bad = (zstandard.train_dictionary(
-        DICTIONARY_BYTES, sorted(r["col"].encode("utf-8", "replace") for r in drawn if r["label"] == label)).as_bytes()
-        for label in (1, 0))
+    good, bad = (_dictionary(sorted(r["col"].encode("utf-8", "replace") for r in drawn if r["label"] == label))
+                 for label in (1, 0))
 
     rest = texts.join(F.broadcast(_some(labels.filter(fold == 0), sample_rows)), "id")
     raw = score_quality(rest, QualityModel(good, bad), "text").select("label", "score").collect()
@@ -85,10 +84,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # the sample evens out the labels; weights restore their true shares
     shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     label = np.array([r["label"] for r in raw])
-    weight = np.where(label == 1, shares[1] / max(1, (label == 1).sum()), shares[0] / max(1, (label == 0).sum()))
+    weight = np.where(label == 1, shares.get(1, 0) / max(1, (label == 1).sum()), shares.get(0, 0) / max(1, (label == 0).sum()))
+    if not (good and bad and set(label) == {0, 1}):
+        return QualityModel(b"", b"", 0.0, float(np.log((shares.get(1, 0) + 1) / (shares.get(0, 0) + 1))))
     return QualityModel(good, bad, *_logistic(np.log(p / (1 - p)), label, weight / weight.sum()))
 
 
+def _dictionary(blocks: list[bytes]) -> bytes:
+    """A dictionary of the blocks' most useful passages, or of the blocks themselves if they are few."""
+    if sum(map(len, blocks)) <= DICTIONARY_BYTES:
+        return b"".join(blocks)
+    return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
+
+
 def _logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray, ridge: float = 1e-7) -> tuple[float, float]:
     """Slope and offset of a weighted logistic regression on one feature, by Newton's method."""
     spread = x.std() or 1.0
