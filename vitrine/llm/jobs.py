@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, personal_data, quality, simhash
+from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, passages, personal_data, quality, simhash
 from vitrine.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page, with triples counted in all documents."""
     model = languages.fit_languages(read_table(spark, tables_dir, "documents"))
     return languages.identify_languages(read_table(spark, tables_dir, "pages"), model)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one, edits included."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))

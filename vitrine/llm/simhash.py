@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.llm.sorted_rows import whole_groups
 from vitrine.session import materialize
 
 BITS = 64
@@ -119,7 +120,7 @@ def near_links(prints: DataFrame, distance: int = 3, subtree_rows: int = 50_000)
              .select("trie", "top", "task", "path", "id"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches, ["trie", "top", "task"]):
+        for rows in whole_groups(batches, ["trie", "top", "task"]):
             path = rows["path"].to_numpy().view(np.uint64)
             fresh = (rows[["trie", "top", "task"]].diff().fillna(1) != 0).any(axis=1).to_numpy()
             low = np.flatnonzero(fresh)
@@ -132,25 +133,6 @@ def near_links(prints: DataFrame, distance: int = 3, subtree_rows: int = 50_000)
             .mapInPandas(run, "a long, b long"))
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The sorted rows again, in frames that never cut a group of equal keys."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
-        cut = len(batch) if last.all() else int(np.flatnonzero(~last)[-1]) + 1
-        if last.all() and held and not (held[-1][keys].iloc[-1] == batch[keys].iloc[0]).all():
-            yield pd.concat(held, ignore_index=True)
-            held = []
-        if not last.all():
-            yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
-            held, batch = [], batch.iloc[cut:]
-        held.append(batch)
-    if held:
-        yield pd.concat(held, ignore_index=True)
-
-
 def join_tries(path: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int, distance: int) -> np.ndarray:
     """Join each trie with itself; gives every leaf the first leaf it is connected with.
 
