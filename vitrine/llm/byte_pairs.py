@@ -21,9 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: How texts are split before merging: contractions, words, numbers, signs, white space.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_AT_ONCE = 1 << 16  # pre-tokens of a text handled at once
-_REMEMBERED = 1 << 19  # pre-tokens whose ids a task keeps
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+_AT_ONCE = 1 << 18  # characters, pre-tokens or token ids of a text handled at once
+_REMEMBERED = 1 << 18  # pre-tokens whose ids a task keeps
+
+
+def pre_tokens(text: str, split: regex.Pattern) -> Iterator[list[str]]:
+    """The pre-tokens of a text; those of a long text come in parts."""
+    if len(text) <= _AT_ONCE:
+        yield split.findall(text)
+        return
+    found = split.finditer(text)
+    while pieces := [m[0] for m in islice(found, _AT_ONCE)]:
+        yield pieces
 
 
 class PerfectHash:
@@ -137,8 +147,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         for batch in texts:
             ids, ends = [np.zeros(0, np.int32)], [0]
             for text in batch:
-                found, count = split.finditer(text.as_py() or ""), ends[-1]
-                while pieces := [m[0] for m in islice(found, _AT_ONCE)]:
+                count = ends[-1]
+                for pieces in pre_tokens(text.as_py() or "", split):
                     if len(known) > _REMEMBERED:
                         known.clear()
                     new = [p for p in set(pieces) if p not in known]
@@ -156,11 +166,22 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_id
 
     Ids that aren't in the vocabulary are an error.  A column of the name ``bytes_col`` is replaced.
     """
+    tokens = [vocabulary.token.get(rank, b"") for rank in range(max(vocabulary.token, default=-1) + 1)]
+    lengths, joined = np.array([len(t) for t in tokens], np.int64), np.frombuffer(b"".join(tokens), np.uint8)
+    starts = np.cumsum(lengths) - lengths
+
+    def bytes_of(ids: np.ndarray) -> bytes:
+        size = lengths[ids]
+        if not size.all():
+            raise ValueError("a token id is not in the vocabulary")
+        shift = starts[ids] - (np.cumsum(size) - size)  # from a byte's place in the text to its place in ``joined``
+        return joined[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
+
     @F.arrow_udf("binary")
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary.token.__getitem__
         for batch in lists:
-            yield pa.array([b"".join(map(token, ids.values.to_pylist() if ids.is_valid else [])) for ids in batch],
-                           pa.binary())
+            ids, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            yield pa.array([b"".join(bytes_of(ids[k:min(k + _AT_ONCE, end)]) for k in range(start, end, _AT_ONCE))
+                            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
 
     return docs.withColumn(bytes_col, decode(F.col(ids_col)))
