@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from vitrine.functions.html_select import candidates
+from vitrine.functions.html_select import json_values, read_page
+from vitrine.functions.stores import KABUM as KABUM_STORE
 from vitrine.operators import extract as X
 
 SCHEMA = "fetch_id long, url string, html string, fetched_at timestamp_ntz, duration_s double, error string"
@@ -124,7 +125,7 @@ def test_unclosed_tags_nest(fields):
 
 
 def test_dom_descendant_selector():
-    got = candidates('<div class="priceCard"><span>à vista</span><strong>R$ 2.630,85</strong></div>', "kabum")
+    _, got = read_page('<div class="priceCard"><span>à vista</span><strong>R$ 2.630,85</strong></div>', "kabum", {"kabum": KABUM_STORE.selectors})
     assert {"text": "R$ 2.630,85", "source": "sel:.priceCard strong"} in got
 
 

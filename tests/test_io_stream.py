@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import rows_equal
 from vitrine.functions import filecodecs
 from vitrine.operators import reports as R
-from vitrine.operators import sketches
+from vitrine.operators import reports
 from vitrine.operators import view as V
 from vitrine.sources import snapshots as S
 from vitrine.sources.rankings import write_rankings
@@ -111,7 +111,7 @@ def test_sketch_bounds_against_exact_counts(spark, sf001):
              for r in view.groupBy("fornecedor", "product_code").count().collect()}
     totals = {r["fornecedor"]: r["count"] for r in view.groupBy("fornecedor").count().collect()}
     eps, k = 0.01, 5
-    got = sketches.approx_most_observed_products(view.repartition(7), k, eps).collect()
+    got = reports.approx_most_observed_products(view.repartition(7), k, eps).collect()
     for store, n in totals.items():
         counts = sorted((c for (s, _), c in exact.items() if s == store), reverse=True)
         kth = counts[k - 1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,38 @@ def test_first_observation_names_new_members(spark):
     facts = load.facts.orderBy("id_list").collect()
     assert [f["price"] is not None for f in facts] == [True, True, True]
     assert [r["reason"] for r in load.rejects.collect()] == ["amount overflow"]
+
+
+def one_offer(spark, title, line=1):
+    # made-up offer
+    return spark.createDataFrame([(title, "Loja Nova", None, 10.0, "a.csv", line)],
+                                 "produto string, fornecedor string, seller string, preco_num double, source_file string, line_no long")
+
+
+def test_every_load_appends_and_only_a_named_retry_replaces(spark, scratch):
+    location = StarLocation(root=f"{scratch}/star")
+    ingest(one_offer(spark, "Phone"), location)
+    ingest(one_offer(spark, "Phone"), location)
+    ingest(one_offer(spark, "Tablet"), location, "007")
+    ingest(one_offer(spark, "Tablet"), location, "007")
+    ingest(one_offer(spark, "Watch"), location)
+    star = read_star_tables(spark, location)
+    assert sorted(r.id_list for r in star.listings.collect()) == [1, 2, 3, 4]
+    assert sorted(r.id_product for r in star.products.collect()) == [1, 2, 3]
+    assert star.listings.join(star.products, F.col("fk_product") == F.col("id_product")).count() == 4
+
+
+def test_two_streams_fill_one_star_and_a_replay_adds_nothing(spark, scratch):
+    from vitrine.streaming.jobs import ingest_snapshot_stream
+    location = StarLocation(root=f"{scratch}/star")
+    for name in ("a", "b"):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/{name}.csv", "w") as file:
+            file.write(f"produto,fornecedor,preco_num\nPhone {name},Loja,10.0\n")
+        ingest_snapshot_stream(spark, f"{scratch}/{name}", "*.csv", location, f"{scratch}/progress-{name}")
+    assert read_star_tables(spark, location).listings.count() == 2
+    os.remove(f"{scratch}/progress-b/commits/0")  # as if the stream had stopped before it noted the batch as done
+    for crc in [f for f in os.listdir(f"{scratch}/progress-b/commits") if f.endswith(".crc")]:
+        os.remove(f"{scratch}/progress-b/commits/{crc}")
+    ingest_snapshot_stream(spark, f"{scratch}/b", "*.csv", location, f"{scratch}/progress-b")
+    assert sorted(r.id_list for r in read_star_tables(spark, location).listings.collect()) == [1, 2]

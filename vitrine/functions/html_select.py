@@ -1,4 +1,4 @@
-"""Price candidates from page elements matched by CSS selectors.
+"""JSON-LD values, and price candidates from page elements matched by CSS selectors.
 
 HTML is parsed with the standard library's ``html.parser`` into a light
 element tree that tolerates unclosed tags (an end tag closes the nearest open
@@ -16,13 +16,14 @@ the standard library, pandas and pyarrow.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 from html.parser import HTMLParser
 
 import pandas as pd
 
-from vitrine.functions.patterns import BR_NUMBER, SELECTORS_COMMON, SELECTORS_KABUM, SELECTORS_MAGALU
+from vitrine.functions.patterns import BR_NUMBER, SELECTORS_COMMON
 
 # Elements that never have children.
 VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
@@ -162,19 +163,10 @@ def _elements(root: _Element) -> list[_Element]:
 _COMPILED: dict[str, list] = {}
 
 
-def selectors_for(site: str) -> list[str]:
-    """Selector list of a store family, then the common ones."""
-    own = SELECTORS_MAGALU if site == "magalu" else SELECTORS_KABUM if site == "kabum" else []
-    return list(own) + list(SELECTORS_COMMON)
-
-
-def candidates(html: str | None, site: str | None) -> list[dict]:
-    """``[{'text', 'source'}]`` price candidates of one page."""
-    if not html:
-        return []
-    elements = _elements(parse(html))
+def price_elements(elements: list[_Element], selectors: tuple[str, ...]) -> list[dict]:
+    """``[{'text', 'source'}]``: the elements that hold a money amount, by selector."""
     out = []
-    for sel in selectors_for(site or ""):
+    for sel in selectors:
         steps = _COMPILED.get(sel) or _COMPILED.setdefault(sel, _compile(sel))
         for el in elements:
             if _matches(el, steps):
@@ -184,8 +176,58 @@ def candidates(html: str | None, site: str | None) -> list[dict]:
     return out
 
 
-def candidates_batch(html: pd.Series, site: pd.Series) -> pd.Series:
-    return pd.Series([candidates(h, s) for h, s in zip(html, site)], dtype=object)
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_JSON_SPACE = " \t\n\r"
+
+
+def json_values(text: str) -> list[str]:
+    """The JSON value that the whole text holds, as written; of an array, its elements.
+
+    Text that is not valid JSON, or nested too deeply to be read, has none.
+    """
+    text, decoder = text.strip(_JSON_SPACE), json.JSONDecoder(parse_constant=_refuse)
+    try:
+        value, end = decoder.raw_decode(text)
+        if end != len(text):
+            return []
+        if not isinstance(value, list):
+            return [text]
+        out, at = [], 1
+        for _ in value:
+            while text[at] in _JSON_SPACE + ",":
+                at += 1
+            _, end = decoder.raw_decode(text, at)
+            out.append(text[at:end])
+            at = end
+        return out
+    except (ValueError, RecursionError):
+        return []
+
+
+def jsonld_of(elements: list[_Element]) -> list[str]:
+    """The values of a page's JSON-LD scripts, in document order."""
+    scripts = (el for el in elements if el.tag == "script" and el.attrs.get("type", "").strip().lower() == "application/ld+json")
+    return [value for el in scripts for value in json_values("".join(c for c in el.children if isinstance(c, str)))]
+
+
+def read_page(html: str | None, site: str | None, selectors: dict[str, tuple[str, ...]]) -> tuple[list[str], list[dict]]:
+    """JSON-LD values and price candidates of one page, from a single parse.
+
+    ``selectors`` are those of each site; the common ones apply to every page after them.
+    """
+    elements = _elements(parse(html)) if html else []
+    return jsonld_of(elements), price_elements(elements, (*selectors.get(site or "", ()), *SELECTORS_COMMON))
+
+
+def read_pages(html: pd.Series, site: pd.Series, selectors: dict[str, tuple[str, ...]]) -> pd.DataFrame:
+    return pd.DataFrame([read_page(h, s, selectors) for h, s in zip(html, site)], columns=["jsonld", "prices"])
+
+
+def read_jsonld(html: pd.Series) -> pd.Series:
+    return pd.Series([jsonld_of(_elements(parse(h))) if h else [] for h in html], dtype=object)
 
 
 def _register_by_value() -> None:

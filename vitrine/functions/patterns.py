@@ -51,6 +51,3 @@ SELECTORS_COMMON = ['[itemprop="price"]', '[data-testid*="price"]', '[class*="pr
 # Name given to a product brand that is not in the list, and to an unnamed supplier.
 UNKNOWN_BRAND = "Desconhecida"
 UNKNOWN_PARTY = "Desconhecido"
-
-# The two tracked stores, as the reports name them.
-TRACKED_STORES = ["Magalu", "KaBuM!"]

@@ -1,26 +1,25 @@
 """Offer extraction from stored page fetches.
 
 Every fetch row is turned into its offer fields in one narrow projection:
-JSON-LD prices, seller and rating come from native JSON functions
-(``functions.jsonld``), DOM price candidates from the Arrow-batched selector
-helper (``functions.html_select``), and the winner and audit trail from array
-functions.  The HTML column is dropped right after this projection, so it is
+one Arrow-batched parse gives its JSON-LD values and price elements
+(``functions.html_select``), and native JSON and array functions read prices, seller
+and rating from them.  The HTML column is dropped right after this projection, so it is
 never shuffled; only the small per-fetch results meet the watchlist links.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitrine.functions import html_select
 from vitrine.functions import jsonld as J
 from vitrine.functions.patterns import AUTHORITY, BR_NUMBER, SOLD_BY
+from vitrine.functions.stores import STORES, Store, first_match
 from vitrine.functions.text import clean_text, col_, nonempty
 
-CANDIDATE = T.StructType([T.StructField("text", T.StringType()), T.StructField("source", T.StringType())])
-
+PAGE_PARTS = "struct<jsonld: array<string>, prices: array<struct<text: string, source: string>>>"
 
 
 def authority(url: Column | str) -> Column:
@@ -28,44 +27,51 @@ def authority(url: Column | str) -> Column:
     return F.regexp_extract(F.lower(col_(url)), AUTHORITY, 1)
 
 
-def site_of(url: Column | str) -> Column:
-    """Store family of a URL's host: ``magalu``, ``kabum`` or ``''``."""
-    host = authority(url)
-    return (F.when(host.contains("magalu") | host.contains("magazineluiza"), F.lit("magalu"))
-            .when(host.contains("kabum"), F.lit("kabum")).otherwise(F.lit("")))
+def site_of(url: Column | str, stores: tuple[Store, ...] = STORES) -> Column:
+    """The followed store that a URL's host belongs to (its ``site``), or ``''``."""
+    return F.coalesce(first_match(authority(url), [(s.hosts, s.site) for s in stores]), F.lit(""))
+
+
+def tag_site(pages: DataFrame, stores: tuple[Store, ...] = STORES) -> DataFrame:
+    return pages.select("fetch_id", "url", site_of("url", stores).alias("site"))
 
 
-def tag_site(pages: DataFrame) -> DataFrame:
-    return pages.select("fetch_id", "url", site_of("url").alias("site"))
+def page_parts(html: Column | str, site: Column, stores: tuple[Store, ...] = STORES) -> Column:
+    """``jsonld`` (JSON texts) and ``prices`` (text and source of price elements) of a page."""
+    selectors = {s.site: s.selectors for s in stores}
 
+    @F.pandas_udf(PAGE_PARTS)
+    def read(html: pd.Series, site: pd.Series) -> pd.DataFrame:
+        return html_select.read_pages(html, site, selectors)
 
-_dom_udf = F.pandas_udf(html_select.candidates_batch, T.ArrayType(CANDIDATE))
+    return read(F.coalesce(col_(html), F.lit("")), site)
 
 
-def dom_candidates(html: Column | str, site: Column) -> Column:
-    """``array<struct<text, source>>`` from the page's price elements (Arrow UDF)."""
-    return _dom_udf(F.coalesce(col_(html), F.lit("")), site)
+def jsonld_values(html: Column | str) -> Column:
+    """Every valid JSON-LD value of a page, in document order, as JSON text."""
+    return F.pandas_udf(html_select.read_jsonld, "array<string>")(F.coalesce(col_(html), F.lit("")))
 
 
 def normalized_candidates(cands: Column) -> Column:
     """Candidates reduced to their first money amount: struct(value, source, n, preco, value_text).
 
     ``n`` is the candidate's position, so sorting the structs is a stable sort
-    by (value, source).  Candidates without an amount are dropped.
+    by (value, source).  Candidates without an amount that can be read are dropped.
     """
     indexed = F.transform(cands, lambda c, i: F.struct(
         F.regexp_extract(c["text"], "(?U)" + BR_NUMBER, 0).alias("m"), c["source"].alias("source"), i.alias("n")))
     kept = F.filter(indexed, lambda c: c["m"] != "")
-    return F.transform(kept, lambda c: F.struct(
-        F.translate(F.translate(c["m"], ".", ""), ",", ".").cast("double").alias("value"),
+    amounts = F.transform(kept, lambda c: F.struct(
+        F.translate(F.translate(c["m"], ".", ""), ",", ".").try_cast("double").alias("value"),
         c["source"].alias("source"), c["n"].alias("n"),
         F.concat(F.lit("R$ "), c["m"]).alias("preco"),
         F.translate(F.translate(c["m"], ".", ""), ",", ".").alias("value_text")))
+    return F.filter(amounts, lambda c: c["value"].isNotNull())
 
 
 def _value_text(decimal_text: Column) -> Column:
     """Shortest decimal form with at least one fractional digit (309.9, 3099.0, 43.51)."""
-    s = decimal_text.cast("decimal(38,2)").cast("string")
+    s = F.coalesce(decimal_text.try_cast("decimal(38,2)").cast("string"), decimal_text)
     return F.regexp_replace(s, r"(\.\d)0$", "$1")
 
 
@@ -80,12 +86,12 @@ def sold_by(html: Column | str) -> Column:
     return nonempty(clean_text(F.regexp_extract(F.coalesce(col_(html), F.lit("")), "(?iU)" + SOLD_BY, 1)))
 
 
-def host_seller(url: Column | str) -> Column:
-    host = authority(url)
-    return F.when(host.contains("magalu"), F.lit("Magalu")).when(host.contains("kabum"), F.lit("KaBuM!"))
+def host_seller(url: Column | str, stores: tuple[Store, ...] = STORES) -> Column:
+    """The store that sells what names no seller on a URL's host."""
+    return first_match(authority(url), [(s.hosts if s.seller_hosts is None else s.seller_hosts, s.name) for s in stores])
 
 
-def page_fields(pages: DataFrame) -> DataFrame:
+def page_fields(pages: DataFrame, stores: tuple[Store, ...] = STORES) -> DataFrame:
     """Per fetch row: site, JSON-LD values, candidates and every extracted field.
 
     Output columns: fetch_id, url, fetched_at, duration_s, error, site, jsonld,
@@ -93,12 +99,10 @@ def page_fields(pages: DataFrame) -> DataFrame:
     fornecedor, avaliacao, avaliacoes_qtd.  ``html`` is not carried on.
     """
     base = pages.select("fetch_id", "url", F.coalesce(F.col("html"), F.lit("")).alias("html"),
-                        "fetched_at", "duration_s", "error", site_of("url").alias("site"))
-    step = base.select("*", J.jsonld_values("html").alias("jsonld"))
-    step = step.select("*", J.jsonld_price_candidates(F.col("jsonld")).alias("jsonld_cands"),
-                       dom_candidates("html", F.col("site")).alias("dom_cands"),
-                       sold_by("html").alias("sold_by"))
-    step = step.drop("html").select(
+                        "fetched_at", "duration_s", "error", site_of("url", stores).alias("site"))
+    step = base.select("*", page_parts("html", F.col("site"), stores).alias("parts"), sold_by("html").alias("sold_by")).drop("html")
+    step = step.select("*", F.col("parts.jsonld").alias("jsonld"), F.col("parts.prices").alias("dom_cands"))
+    step = step.select("*", J.jsonld_price_candidates(F.col("jsonld")).alias("jsonld_cands")).select(
         "*", normalized_candidates(F.concat("jsonld_cands", "dom_cands")).alias("norm"),
         J.rating_entries(F.col("jsonld")).alias("ratings"))
     step = step.select("*", J.first_rating(F.col("ratings")).alias("rating_text"),
@@ -111,7 +115,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
         best["value"].alias("preco_num"),
         best["source"].alias("source"),
         price_audit_text(F.col("norm")).alias("preco_debug"),
-        F.coalesce(J.jsonld_seller(F.col("jsonld")), F.col("sold_by"), host_seller("url"), F.lit(""))
+        F.coalesce(J.jsonld_seller(F.col("jsonld")), F.col("sold_by"), host_seller("url", stores), F.lit(""))
         .alias("fornecedor"),
         F.coalesce(J.normalize_rating(F.col("rating_text")), F.lit("")).alias("avaliacao"),
         "avaliacoes_qtd")
@@ -119,19 +123,19 @@ def page_fields(pages: DataFrame) -> DataFrame:
 
 def extract_jsonld(pages: DataFrame) -> DataFrame:
     """One row per JSON-LD value of every page: fetch_id, pos, value."""
-    vals = pages.select("fetch_id", J.jsonld_values("html").alias("v"))
+    vals = pages.select("fetch_id", jsonld_values("html").alias("v"))
     return vals.select("fetch_id", F.posexplode("v").alias("pos", "value")).select(
         "fetch_id", F.col("pos").cast("int"), "value")
 
 
 def jsonld_price_candidates(pages: DataFrame) -> DataFrame:
-    vals = pages.select("fetch_id", J.jsonld_price_candidates(J.jsonld_values("html")).alias("c"))
+    vals = pages.select("fetch_id", J.jsonld_price_candidates(jsonld_values("html")).alias("c"))
     return (vals.select("fetch_id", F.posexplode("c").alias("n", "c"))
             .select("fetch_id", F.col("n").cast("int"), "c.text", "c.source"))
 
 
 def dom_price_candidates(pages: DataFrame) -> DataFrame:
-    vals = pages.select("fetch_id", dom_candidates("html", site_of("url")).alias("c"))
+    vals = pages.select("fetch_id", page_parts("html", site_of("url"))["prices"].alias("c"))
     return (vals.select("fetch_id", F.posexplode("c").alias("n", "c"))
             .select("fetch_id", F.col("n").cast("int"), "c.text", "c.source"))
 
@@ -147,7 +151,7 @@ def offer_records(attached: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(ok, F.col("avaliacao")).otherwise(F.lit("")).alias("avaliacao"),
         F.when(ok, F.col("avaliacoes_qtd")).alias("avaliacoes_qtd"),
         F.lit("").alias("frete_valor"), F.lit("").alias("frete_prazo"), F.lit("").alias("frete_metodo"),
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("data_coleta"),
+        F.substring(F.col("fetched_at").cast("string"), 1, 19).alias("data_coleta"),
         F.round("duration_s", 2).alias("duracao_s"),
         "status", "erro",
         F.when(ok, F.col("preco_debug")).otherwise(F.lit("")).alias("preco_debug"), *keep)

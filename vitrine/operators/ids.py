@@ -40,21 +40,3 @@ def assign_ordinals(df: DataFrame, order: list[Column | str], id_col: str,
            .join(F.broadcast(offsets), "__pid", "inner")
            .withColumn(id_col, (F.coalesce(F.col("__off"), F.lit(0)) + pos + F.lit(start)).cast("long")))
     return out.drop(tmp, "__pid", "__off")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame over the cluster when its input has fewer partitions than cores.
-
-    A small table stored as one file is scanned by one task; row-wise work on it
-    (regular expressions, hashing, page parsing) would then run on one core.
-    Inputs that already have enough partitions -- any large table -- are left
-    as they are, so no shuffle is added at scale.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # a session without direct access to partitions: leave the input as it is
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -4,6 +4,8 @@ Each report is the table behind one chart of the store and product reports.
 Means are over observations and skip NULL prices; a group whose prices are all
 NULL stays, with a NULL mean.  Jobs grouped by ``date`` leave undated rows out.
 
+Reports on products take the rows of the view or, better, those of ``view.daily_view``.
+
 Scale notes: every grouping is a hash aggregate with map-side partial
 aggregation, so a product or store holding a large share of the rows is
 combined before the shuffle.  Windows only ever run on already-aggregated
@@ -14,11 +16,14 @@ top-k before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import slugify, utrim
 from vitrine.operators.ids import assign_ordinals
+from vitrine.operators.view import PRODUCT_KEYS, by_day
 
 
 def daily_price_trend(view: DataFrame, by: str = "fornecedor") -> DataFrame:
@@ -91,7 +96,7 @@ def daily_pct_change(view: DataFrame) -> DataFrame:
 
 def product_coverage(view: DataFrame, min_days: int = 2) -> DataFrame:
     """Distinct observed days per product (any row, priced or not), at least ``min_days``."""
-    return (view.filter(F.col("date").isNotNull())
+    return (by_day(view).filter(F.col("date").isNotNull())
             .groupBy("id_product").agg(F.countDistinct("date").alias("n_dates"))
             .filter(F.col("n_dates") >= min_days))
 
@@ -111,7 +116,7 @@ def display_slug(brand: str = "brand", model: str = "model", code: str = "produc
 
 
 def _distinct_products(view: DataFrame) -> DataFrame:
-    return view.select("id_product", "brand", "model", "product_code").distinct()
+    return view.select(*PRODUCT_KEYS).distinct()
 
 
 def product_catalog(view: DataFrame, max_products: int | None = None) -> DataFrame:
@@ -134,9 +139,9 @@ def product_catalog(view: DataFrame, max_products: int | None = None) -> DataFra
 
 
 def _daily_product_means(rows: DataFrame) -> DataFrame:
-    return (rows.filter(F.col("date").isNotNull())
+    return (by_day(rows).filter(F.col("date").isNotNull())
             .groupBy("id_product", "fornecedor", "date")
-            .agg((F.sum("price").cast("double") / F.count("price")).alias("price_mean")))
+            .agg((F.sum("price_sum").cast("double") / F.sum("price_count")).alias("price_mean")))
 
 
 def product_timelines(view: DataFrame, min_days: int = 2, max_products: int | None = None) -> DataFrame:
@@ -147,7 +152,7 @@ def product_timelines(view: DataFrame, min_days: int = 2, max_products: int | No
     keep = product_coverage(view, min_days).select("id_product")
     if max_products is not None:
         first = product_catalog(view, max_products).select("id_product")
-        keep = keep.join(F.broadcast(first), "id_product", "left_semi")
+        keep = keep.join(first, "id_product", "left_semi")
     return _daily_product_means(view.join(keep, "id_product", "left_semi"))
 
 
@@ -164,15 +169,14 @@ def _latest_day_stats(view: DataFrame) -> DataFrame:
     the latest day is picked per product with ``max_by`` -- both steps are
     skew-safe aggregates, and no raw row is joined back.
     """
-    keys = ["id_product", "brand", "model", "product_code"]
-    daily = (view.filter(F.col("date").isNotNull())
-             .groupBy(*keys, "date")
-             .agg(F.sum("price").alias("sp"), F.count("price").alias("cp"),
-                  F.sum("avaliacao").alias("sr"), F.count("avaliacao").alias("cr")))
+    daily = (by_day(view).filter(F.col("date").isNotNull())
+             .groupBy(*PRODUCT_KEYS, "date")
+             .agg(F.sum("price_sum").alias("sp"), F.sum("price_count").alias("cp"),
+                  F.sum("rating_sum").alias("sr"), F.sum("rating_count").alias("cr")))
     stats = F.struct("sp", "cp", "sr", "cr")
-    latest = (daily.groupBy(*keys).agg(F.max_by(stats, F.col("date")).alias("s"))
-              .select(*keys, "s.*"))
-    return latest.dropna(subset=keys)
+    latest = (daily.groupBy(*PRODUCT_KEYS).agg(F.max_by(stats, F.col("date")).alias("s"))
+              .select(*PRODUCT_KEYS, "s.*"))
+    return latest.dropna(subset=PRODUCT_KEYS)
 
 
 def cheapest_products(view: DataFrame, k: int = 5) -> DataFrame:
@@ -193,24 +197,36 @@ def best_rated_products(view: DataFrame, k: int = 5) -> DataFrame:
 
 def most_observed_products(view: DataFrame, k: int = 5) -> DataFrame:
     """Per store, the k product codes with the most rows (ties by code)."""
-    counts = view.groupBy("fornecedor", "product_code").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = by_day(view).groupBy("fornecedor", "product_code").agg(F.sum("n_rows").alias("n_rows"))
     w = Window.partitionBy("fornecedor").orderBy(F.col("n_rows").desc(), F.col("product_code").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("fornecedor", "rank", "product_code", "n_rows"))
 
 
+def approx_most_observed_products(view: DataFrame, k: int = 5, eps: float = 0.001) -> DataFrame:
+    """Per store, the k product codes with about the most rows, in bounded memory.
+
+    Counts are within ``eps`` times the store's rows.  The sketch's error is at most 3.5
+    rows in so many as it tracks codes.
+    """
+    top = F.expr(f"approx_top_k(product_code, {int(k)}, {math.ceil(4 / eps)})").alias("top")
+    found = view.groupBy("fornecedor").agg(top).select("fornecedor", F.posexplode("top").alias("place", "found"))
+    return found.select("fornecedor", (F.col("place") + 1).alias("rank"), F.col("found.item").alias("product_code"),
+                        F.col("found.count").alias("n_rows"))
+
+
 def most_observed_trend(view: DataFrame, k: int = 5) -> DataFrame:
     """Daily mean price of each store's k most observed products, merged by model label.
 
     The top list has at most k rows per tracked store, so broadcasting it is safe.
     """
     top = most_observed_products(view, k).select("fornecedor", "product_code")
-    rows = view.join(F.broadcast(top), ["fornecedor", "product_code"], "left_semi")
+    rows = by_day(view).join(F.broadcast(top), ["fornecedor", "product_code"], "left_semi")
     return (rows.filter(F.col("date").isNotNull())
             .withColumn("model_label", F.concat(F.lit(" "), F.col("model")))
             .groupBy("fornecedor", "model_label", "date")
-            .agg((F.sum("price").cast("double") / F.count("price")).alias("price_mean")))
+            .agg((F.sum("price_sum").cast("double") / F.sum("price_count")).alias("price_mean")))
 
 
 def best_covered_products(view: DataFrame, k: int = 5, min_days: int = 2) -> DataFrame:
@@ -242,10 +258,10 @@ def store_price_gap(view: DataFrame, stores: tuple[str, str] = ("KaBuM!", "Magal
     a, b = stores
 
     def mean_of(store: str) -> F.Column:
-        price = F.when(F.col("fornecedor") == store, F.col("price"))
-        return F.sum(price).cast("double") / F.count(price)
+        own = F.col("fornecedor") == store
+        return F.sum(F.when(own, F.col("price_sum"))).cast("double") / F.sum(F.when(own, F.col("price_count")))
 
-    daily = (view.filter(F.col("date").isNotNull())
+    daily = (by_day(view).filter(F.col("date").isNotNull())
              .groupBy("id_product", "product_code", "date")
              .agg(mean_of(a).alias("first_mean"), mean_of(b).alias("second_mean")))
     both = daily.filter(F.col("first_mean").isNotNull() & F.col("second_mean").isNotNull())

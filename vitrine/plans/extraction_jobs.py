@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import extract as X
 from vitrine.operators import watchlist as WL
-from vitrine.operators.ids import assign_ordinals, spread
+from vitrine.operators.ids import assign_ordinals
 from vitrine.plans.load import ingest
 from vitrine.session import fresh_folder, materialize
 from vitrine.sources.snapshots import write_snapshot as write_snapshot_files
@@ -23,7 +23,7 @@ ORDER_COLUMNS = ["_file", "_row"]
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "page_fetches"))
+    return read_table(spark, tables_dir, "page_fetches")
 
 
 def _watchlist(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -107,7 +107,7 @@ def offers_from(links: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ())
     fields = X.page_fields(pages).select(
         "url", "fetch_id", "fetched_at", "duration_s", "error",
         "preco", "preco_num", "fornecedor", "avaliacao", "avaliacoes_qtd", "preco_debug")
-    return X.offer_records(WL.attach_pages(links, fields), keep)
+    return X.offer_records(WL.attach_pages(links, materialize(fields, "page-fields")), keep)
 
 
 def extract_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,4 +139,4 @@ def collect_and_load(spark: SparkSession, tables_dir: str, root: str | None = No
                                        F.col("seq").asc()], "line_no")
     raw = ordered.drop("fetched_at", "seq", "fetch_id").withColumn("source_file", F.lit("collected"))
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
-    return ingest(raw, location, "collected").facts
+    return ingest(raw, location).facts

@@ -77,23 +77,23 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load all snapshots into (a writable copy-on-append of) the stored star; return the new facts."""
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
-    return ingest(_raw(spark, tables_dir), location, "batch").facts
+    return ingest(_raw(spark, tables_dir), location).facts
 
 
 def ingest_in_two_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the snapshots as two consecutive batches; the star equals a single load's."""
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
     raw = _raw(spark, tables_dir)
-    first = ingest(raw.filter(F.col("source_file") < SECOND_BATCH_FROM), location, "b1").facts
+    first = ingest(raw.filter(F.col("source_file") < SECOND_BATCH_FROM), location).facts
     second = ingest(raw.filter(~(F.col("source_file") < SECOND_BATCH_FROM) | F.col("source_file").isNull()),
-                    location, "b2").facts
+                    location).facts
     return first.unionByName(second)
 
 
 def cheapest_on_latest_day(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the snapshots, then rank the five cheapest products on their latest day."""
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
-    ingest(_raw(spark, tables_dir), location, "batch")
+    ingest(_raw(spark, tables_dir), location)
     star = read_star_tables(spark, location)
     return R.cheapest_products(V.report_view(star), 5)
 

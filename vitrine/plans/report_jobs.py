@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import reports as R
 from vitrine.operators import view as V
-from vitrine.session import fresh_folder
+from vitrine.session import fresh_folder, materialize
 from vitrine.sources.rankings import write_rankings as write_ranking_files
 from vitrine.sources.star import read_star as _read_star
 
@@ -57,6 +57,10 @@ def _with_view(body: str) -> str:
     return f"WITH v AS ({REPORT_VIEW_SQL})\n{body}"
 
 
+def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.daily_view(_read_star(spark, tables_dir))
+
+
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.report_view(_read_star(spark, tables_dir))
 
@@ -213,7 +217,7 @@ FROM (SELECT *, lag(carried) OVER (PARTITION BY fornecedor ORDER BY date) AS pre
 
 def product_coverage(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
     """Distinct observed days per product, kept from ``min_days`` days."""
-    return R.product_coverage(_view(spark, tables_dir), min_days)
+    return R.product_coverage(_days(spark, tables_dir), min_days)
 
 
 PRODUCT_COVERAGE_SQL = _with_view("""SELECT id_product, count(DISTINCT date) AS n_dates FROM v
@@ -223,7 +227,7 @@ PRODUCT_COVERAGE_SQL = _with_view("""SELECT id_product, count(DISTINCT date) AS
 def product_timelines(spark: SparkSession, tables_dir: str, min_days: int = 2,
                       max_products: int | None = None) -> DataFrame:
     """Daily mean price per product and store for products seen on enough days."""
-    return R.product_timelines(_view(spark, tables_dir), min_days, max_products)
+    return R.product_timelines(_days(spark, tables_dir), min_days, max_products)
 
 
 PRODUCT_TIMELINES_SQL = _with_view("""SELECT id_product, fornecedor, date, avg(price) AS price_mean FROM v
@@ -236,7 +240,7 @@ PRODUCT_TIMELINES_SQL = _with_view("""SELECT id_product, fornecedor, date, avg(p
 
 def cheapest_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k products with the lowest mean price on their latest observed day."""
-    return R.cheapest_products(_view(spark, tables_dir), k)
+    return R.cheapest_products(_days(spark, tables_dir), k)
 
 
 _LATEST_GROUPS_SQL = """lat AS (SELECT id_product, max(date) AS d FROM v GROUP BY 1),
@@ -254,7 +258,7 @@ FROM g ORDER BY rank LIMIT 5"""
 
 def best_rated_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k best-rated products on their latest observed day."""
-    return R.best_rated_products(_view(spark, tables_dir), k)
+    return R.best_rated_products(_days(spark, tables_dir), k)
 
 
 BEST_RATED_PRODUCTS_SQL = f"""WITH v AS ({REPORT_VIEW_SQL}), {_LATEST_GROUPS_SQL}
@@ -265,7 +269,7 @@ FROM g WHERE n_rated > 0 ORDER BY rank LIMIT 5"""
 
 def most_observed_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per store, the k product codes observed most often."""
-    return R.most_observed_products(_view(spark, tables_dir), k)
+    return R.most_observed_products(_days(spark, tables_dir), k)
 
 
 MOST_OBSERVED_PRODUCTS_SQL = _with_view("""SELECT fornecedor, rank, product_code, n_rows FROM (
@@ -276,7 +280,7 @@ MOST_OBSERVED_PRODUCTS_SQL = _with_view("""SELECT fornecedor, rank, product_code
 
 def most_observed_trend(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Daily mean price of each store's most observed products, by model label."""
-    return R.most_observed_trend(_view(spark, tables_dir), k)
+    return R.most_observed_trend(_days(spark, tables_dir), k)
 
 
 MOST_OBSERVED_TREND_SQL = _with_view("""SELECT fornecedor, ' ' || model AS model_label, date, avg(price) AS price_mean
@@ -296,7 +300,7 @@ _TITLE_SQL = f"""CASE WHEN {_trim_sql("concat_ws(' ', coalesce(" + _trim_sql('br
 
 def product_catalog(spark: SparkSession, tables_dir: str, max_products: int | None = None) -> DataFrame:
     """Distinct products of the view with display title and file-name slug."""
-    return R.product_catalog(_view(spark, tables_dir), max_products)
+    return R.product_catalog(_days(spark, tables_dir), max_products)
 
 
 _SLUG_BODY_SQL = (f"regexp_replace(regexp_replace(regexp_replace(concat_ws('-', coalesce({_trim_sql('brand')}, ''), "
@@ -313,7 +317,7 @@ FROM (SELECT DISTINCT id_product, brand, model, product_code FROM v)""")
 
 def best_covered_products(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int = 2) -> DataFrame:
     """The k products observed on the most distinct days."""
-    return R.best_covered_products(_view(spark, tables_dir), k, min_days)
+    return R.best_covered_products(_days(spark, tables_dir), k, min_days)
 
 
 BEST_COVERED_PRODUCTS_SQL = _with_view("""SELECT CAST(row_number() OVER (ORDER BY c.n_dates DESC, c.id_product) AS INTEGER) AS rank,
@@ -325,7 +329,7 @@ ORDER BY rank LIMIT 5""")
 
 def best_covered_timelines(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int = 2) -> DataFrame:
     """Daily mean price per store for the best-covered products, with display title."""
-    return R.best_covered_timelines(_view(spark, tables_dir), k, min_days)
+    return R.best_covered_timelines(_days(spark, tables_dir), k, min_days)
 
 
 BEST_COVERED_TIMELINES_SQL = _with_view(f"""SELECT id_product, {_TITLE_SQL} AS title, fornecedor, date, price_mean
@@ -339,13 +343,12 @@ FROM (SELECT v.id_product, v.brand, v.model, v.fornecedor, v.date, avg(v.price)
 def approx_most_observed_products(spark: SparkSession, tables_dir: str, k: int = 5,
                                   eps: float = 0.001) -> DataFrame:
     """Per store, the k most observed product codes, counted with a bounded-memory summary."""
-    from vitrine.operators.sketches import approx_most_observed_products as approx
-    return approx(_view(spark, tables_dir), k, eps)
+    return R.approx_most_observed_products(_view(spark, tables_dir), k, eps)
 
 
 def store_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and day observed in both stores: each store's mean price and the gap."""
-    return R.store_price_gap(_view(spark, tables_dir))
+    return R.store_price_gap(_days(spark, tables_dir))
 
 
 STORE_PRICE_GAP_SQL = _with_view("""SELECT id_product, product_code, date, k AS kabum_mean, m AS magalu_mean,
@@ -361,9 +364,9 @@ WHERE k IS NOT NULL AND m IS NOT NULL""")
 
 def export_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the stored star, compute both top-5 rankings and save them as CSV files."""
-    view = _view(spark, tables_dir).persist()
+    days = _days(spark, tables_dir)
     folder = out_dir or fresh_folder(spark, "rankings")
-    return write_ranking_files(R.cheapest_products(view, 5), R.best_rated_products(view, 5), folder)
+    return write_ranking_files(R.cheapest_products(days, 5), R.best_rated_products(days, 5), folder)
 
 
 def write_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -375,11 +378,12 @@ def store_reports(spark: SparkSession, tables_dir: str, code: str | None = None,
                   like: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The whole store report: every store-level table, written under ``out_dir``.
 
-    The view (optionally filtered on model) is computed once and persisted;
-    each report is written as Parquet, the rankings as CSV.  Returns one row
-    per report: its name, row count and path.
+    ``code`` and ``like`` limit it to products, by code or model.  Each report is written as
+    Parquet, the rankings as CSV.  Those on products share one stored table of daily sums.
+    Returns one row per report: its name, row count and path.
     """
-    view = V.filter_products(_view(spark, tables_dir), code, like, ("model",)).persist()
+    view = V.filter_products(_view(spark, tables_dir), code, like, ("model",))
+    days = materialize(V.filter_products(_days(spark, tables_dir), code, like, ("model",)), "daily-sums")
     folder = out_dir or fresh_folder(spark, "store-reports")
     tables = {
         "daily_price_trend": R.daily_price_trend(view),
@@ -388,19 +392,16 @@ def store_reports(spark: SparkSession, tables_dir: str, code: str | None = None,
         "price_rating_fit": R.price_rating_fit(view),
         "total_price_share": R.total_price_share(view),
         "daily_pct_change": R.daily_pct_change(view),
-        "most_observed_products": R.most_observed_products(view),
-        "most_observed_trend": R.most_observed_trend(view),
+        "most_observed_products": R.most_observed_products(days),
+        "most_observed_trend": R.most_observed_trend(days),
     }
     rows = []
     for name, df in tables.items():
         path = f"{folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
-    latest = V.latest_observations(view)
-    ranked = write_ranking_files(R.cheapest_products(latest, 5), R.best_rated_products(latest, 5),
-                                 f"{folder}/rankings")
+    ranked = write_ranking_files(R.cheapest_products(days, 5), R.best_rated_products(days, 5), f"{folder}/rankings")
     rows.append(("rankings", ranked.count(), f"{folder}/rankings"))
-    view.unpersist()
     return spark.createDataFrame(rows, "report string, rows long, path string")
 
 
@@ -409,17 +410,15 @@ def product_reports(spark: SparkSession, tables_dir: str, like: str | None = Non
                     out_dir: str | None = None) -> DataFrame:
     """Per-product timelines for every catalog product seen on enough days.
 
-    The timelines are written partitioned by product slug (one output folder
-    per product) and the best-covered top five as a summary table.
+    The timelines are written in one folder for each product, named by its slug, and the
+    best-covered five go into a summary.
     """
-    view = V.filter_products(_view(spark, tables_dir), None, like, ("brand", "model")).persist()
-    catalog = R.product_catalog(view, max_products).select("id_product", "title", "slug")
-    timelines = R.product_timelines(view, min_days, max_products)
-    out = (timelines.join(catalog, "id_product", "inner")
-           .select("id_product", "title", "slug", "fornecedor", "date", "price_mean"))
+    days = materialize(V.filter_products(_days(spark, tables_dir), None, like, ("brand", "model")), "daily-sums")
+    catalog = R.product_catalog(days, max_products).select("id_product", "title", "slug")
+    timelines = R.product_timelines(days, min_days, max_products)
+    out = materialize(timelines.join(catalog, "id_product", "inner").select(
+        "id_product", "title", "slug", "fornecedor", "date", "price_mean"), "timelines")
     folder = out_dir or fresh_folder(spark, "product-reports")
-    # one file per product: timelines are already aggregated (days x stores rows per product)
     out.repartition("slug").write.mode("overwrite").partitionBy("slug").parquet(f"{folder}/timelines")
-    R.best_covered_timelines(view, 5, min_days).write.mode("overwrite").parquet(f"{folder}/top5")
-    result = spark.read.schema(out.schema).parquet(f"{folder}/timelines")
-    return result.select("id_product", "title", "slug", "fornecedor", "date", "price_mean")
+    R.best_covered_timelines(days, 5, min_days).write.mode("overwrite").parquet(f"{folder}/top5")
+    return out

@@ -7,7 +7,8 @@ Loads only ever append: each load writes its new rows into its own
 ``load=<id>`` folder (facts further split by ``created_month``), dimensions
 first, facts last, and never rewrites rows
 that are already stored.  Re-running a load with the same id replaces that
-load's folders, which makes retries idempotent.
+load's folders, which makes retries idempotent; different loads need
+different ids.
 """
 
 from __future__ import annotations
@@ -100,9 +101,10 @@ def read_star_tables(spark: SparkSession, location: StarLocation,
             parts.append(_conform(spark.read.parquet(table_path(location.seed, name)), schema))
         ds = location.dataset(name)
         if _exists(spark, ds):
-            appended = spark.read.option("basePath", ds).parquet(ds)
+            # with a declared type, an id such as 007 stays text
+            appended = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(ds)
             if exclude_load is not None:
-                appended = appended.filter(appended["load"].cast("string") != exclude_load)
+                appended = appended.filter(F.col("load") != exclude_load)
             parts.append(_conform(appended, schema))
         df = parts[0] if parts else spark.createDataFrame([], schema)
         for p in parts[1:]:
@@ -129,7 +131,7 @@ def write_star(delta: Star, location: StarLocation, load_id: str) -> None:
         writer = df.write.mode("overwrite")
         if name == "listings":
             # facts are laid out by collection month, so reads bounded in time skip other months
-            df = df.withColumn("created_month", F.date_format("created_at", "yyyy-MM"))
+            df = df.withColumn("created_month", F.substring(F.col("created_at").cast("string"), 1, 7))
             writer = df.write.mode("overwrite").partitionBy("created_month")
         writer.parquet(f"{location.dataset(name)}/load={load_id}")
 
