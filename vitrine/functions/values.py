@@ -63,6 +63,13 @@ def timestamp_from_text(c: Column | str) -> Column:
     return F.when(s.rlike(iso), s.try_cast("timestamp_ntz"))
 
 
+def timestamp_day_first(c: Column | str) -> Column:
+    """A date and time written exactly as ``DD/MM/YYYY HH:MM``; else NULL."""
+    s = col_(c)
+    iso = F.regexp_replace(s, r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})$", "$3-$2-$1 $4:00")
+    return F.when(s.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"), iso.try_cast("timestamp_ntz"))
+
+
 def brand_of(title: Column | str, brands: list[str] = BRANDS) -> Column:
     """The first brand of ``brands`` (list order) found as a whole word, ignoring case.
 

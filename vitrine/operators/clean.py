@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from vitrine.functions.text import utrim
 from vitrine.functions.values import (brand_of, model_of, money_from_number, money_from_text,
-                                      product_code_of, rating_from_text, timestamp_from_text, variant_of)
+                                      product_code_of, rating_from_text, timestamp_day_first, timestamp_from_text,
+                                      variant_of)
 from vitrine.functions.text import slugify
 
 # Raw snapshot column -> loader column.
@@ -88,10 +89,14 @@ def resolve_parties(conformed: DataFrame, has_supplier: bool = True, has_seller:
 
 
 def parse_collected_at(conformed: DataFrame, has_created_at: bool = True,
-                       now: dt.datetime | None = None) -> DataFrame:
-    """Add ``created_at_ts``: the ISO collection time, or ``now`` (UTC) if the column is absent."""
+                       now: dt.datetime | None = None, day_first: bool = False) -> DataFrame:
+    """Add ``created_at_ts``: the ISO collection time, or ``now`` (UTC) if the column is absent.
+
+    With ``day_first``, times written as ``DD/MM/YYYY HH:MM`` are read too; else they are NULL.
+    """
     if has_created_at:
-        ts = timestamp_from_text(F.col("created_at").cast("string"))
+        text = F.col("created_at").cast("string")
+        ts = F.coalesce(timestamp_from_text(text), timestamp_day_first(text)) if day_first else timestamp_from_text(text)
     else:
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         ts = F.lit(now).cast("timestamp_ntz")

@@ -34,6 +34,7 @@ from vitrine.sources.star import LISTINGS, PRODUCTS, SELLERS, SUPPLIERS, Star
 NO_TITLE = "no title"
 NO_SUPPLIER = "no supplier"
 AMOUNT_OVERFLOW = "amount overflow"
+REASONS = (NO_TITLE, NO_SUPPLIER, AMOUNT_OVERFLOW)
 
 
 

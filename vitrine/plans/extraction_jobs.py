@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.stores import STORES, Store
 from vitrine.operators import extract as X
 from vitrine.operators import watchlist as WL
 from vitrine.operators.ids import assign_ordinals
+from vitrine.operators.view import canonical_store
 from vitrine.plans.load import ingest
 from vitrine.session import fresh_folder, materialize
 from vitrine.sources.snapshots import write_snapshot as write_snapshot_files
@@ -140,3 +142,17 @@ def collect_and_load(spark: SparkSession, tables_dir: str, root: str | None = No
     raw = ordered.drop("fetched_at", "seq", "fetch_id").withColumn("source_file", F.lit("collected"))
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
     return ingest(raw, location).facts
+
+
+#: A third store beside the two that are always followed.
+THIRD_STORE = Store("Outra Loja", "outra", ("shop.example", "ofertas.example"), ("outra loja",),
+                    ("span.finalPrice", "h4.finalPrice", ".priceCard strong"))
+
+
+def three_store_trend(spark: SparkSession, tables_dir: str, stores: tuple[Store, ...] = (*STORES, THIRD_STORE)) -> DataFrame:
+    """Each followed store's pages and mean price by day of the fetch, straight from the stored pages."""
+    pages = _pages(spark, tables_dir).filter("error is null")
+    store = canonical_store("fornecedor", stores).alias("fornecedor")
+    prices = X.page_fields(pages, stores).select("fetch_id", store, F.to_date("fetched_at").alias("date"), "preco_num").distinct()
+    return (prices.filter(F.col("fornecedor").isin([s.name for s in stores])).groupBy("fornecedor", "date")
+            .agg(F.count("*").alias("n_pages"), F.avg("preco_num").alias("price_mean")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators import history as H
 from vitrine.operators import reports as R
 from vitrine.operators import view as V
 from vitrine.session import fresh_folder, materialize
@@ -360,6 +361,60 @@ FROM (SELECT id_product, product_code, date,
 WHERE k IS NOT NULL AND m IS NOT NULL""")
 
 
+def price_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a product that a store had before was not observed there."""
+    return H.price_history_gaps(_days(spark, tables_dir))
+
+
+PRICE_HISTORY_GAPS_SQL = _with_view("""SELECT t.id_product, t.fornecedor, CAST(d AS DATE) AS date,
+  NOT EXISTS (SELECT 1 FROM v o WHERE o.fornecedor = t.fornecedor AND o.date = CAST(d AS DATE)) AS store_outage
+FROM (SELECT id_product, fornecedor, min(date) AS first FROM v WHERE date IS NOT NULL GROUP BY 1, 2) t,
+     range(t.first, (SELECT max(date) + INTERVAL 1 DAY FROM v), INTERVAL 1 DAY) r(d)
+WHERE NOT EXISTS (SELECT 1 FROM v o WHERE o.id_product = t.id_product AND o.fornecedor = t.fornecedor AND o.date = CAST(d AS DATE))""")
+
+
+def best_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest offer of every product on its latest day, shipping included."""
+    return H.best_current_offers(_view(spark, tables_dir))
+
+
+BEST_CURRENT_OFFERS_SQL = _with_view("""SELECT id_product, brand, model, product_code, date, fornecedor, seller, url, price,
+  frete_price, total_price, id_list, n_offers
+FROM (SELECT *, row_number() OVER (PARTITION BY id_product ORDER BY total_price, id_list) AS r, count(*) OVER (PARTITION BY id_product) AS n_offers
+      FROM v JOIN (SELECT id_product AS p, max(date) AS d FROM v GROUP BY 1) ON id_product = p AND date = d WHERE price > 0)
+WHERE r = 1""")
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each seller asked for each product, from when to when."""
+    return H.price_change_history(_view(spark, tables_dir))
+
+
+PRICE_CHANGE_HISTORY_SQL = _with_view("""SELECT id_product, fornecedor, id_seller, period, price, first_seen, last_seen, n_observations,
+  CASE WHEN before <> 0 THEN 100 * (CAST(price AS DOUBLE) / before - 1) END AS change_pct
+FROM (SELECT *, CAST(lag(price) OVER (PARTITION BY id_product, fornecedor, id_seller ORDER BY period) AS DOUBLE) AS before
+      FROM (SELECT id_product, fornecedor, id_seller, period, price, min(created_at) AS first_seen, max(created_at) AS last_seen,
+                   count(*) AS n_observations
+            FROM (SELECT *, sum(CASE WHEN price = was THEN 0 ELSE 1 END) OVER (
+                              PARTITION BY id_product, fornecedor, id_seller ORDER BY created_at, id_list) AS period
+                  FROM (SELECT *, lag(price) OVER (PARTITION BY id_product, fornecedor, id_seller ORDER BY created_at, id_list) AS was
+                        FROM v WHERE price IS NOT NULL AND created_at IS NOT NULL))
+            GROUP BY 1, 2, 3, 4, 5))""")
+
+
+def delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stores by shipping cost and promised delivery time."""
+    return H.delivery_comparison(_view(spark, tables_dir))
+
+
+DELIVERY_COMPARISON_SQL = _with_view("""SELECT fornecedor, count(*) AS n_offers, avg(frete_price) AS shipping_mean,
+  avg(CAST(frete_price = 0 AS INTEGER)) AS free_share,
+  avg(CASE WHEN regexp_matches(lower(prazo_entrega), '[0-9]+\\s*dias?\\b')
+           THEN CAST(regexp_extract(lower(prazo_entrega), '([0-9]+)\\s*dias?\\b', 1) AS DOUBLE)
+           WHEN contains(lower(prazo_entrega), 'amanhã') THEN 1 WHEN contains(lower(prazo_entrega), 'hoje') THEN 0 END) AS delivery_days_mean
+FROM v GROUP BY 1""")
+
+
 # --- whole report jobs ------------------------------------------------------------
 
 def export_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources.snapshots import CSV_AS_IT_IS
+
+_EMPTY_TEXT = "\x01"  # marks an empty text while a file is read
+
 CHEAPEST_FILE = "rank_top5_mais_baratos.csv"
 BEST_RATED_FILE = "rank_top5_melhor_avaliados.csv"
 
@@ -26,8 +30,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("encoding", "UTF-8").csv(staging))
+    df.coalesce(1).write.mode("overwrite").options(**CSV_AS_IT_IS).csv(staging)
     fs, staging_path = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
@@ -42,13 +45,16 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
 
 
 def read_ranking_csv(spark: SparkSession, path: str, value_col: str) -> DataFrame:
-    """Read a ranking file back; ``rank`` is the line order (1 = first data line)."""
+    """Read a ranking file back; ``rank`` is the line order (1 = first data line).
+
+    An empty field is NULL, and one in quotes is an empty text.
+    """
     schema = T.StructType([
         T.StructField("id_product", T.LongType()), T.StructField("brand", T.StringType()),
         T.StructField("model", T.StringType()), T.StructField("product_code", T.StringType()),
         T.StructField(value_col, T.DoubleType())])
-    df = (spark.read.option("header", True).option("multiLine", True).schema(schema).csv(path)
-          .withColumn("_line", F.monotonically_increasing_id()))
+    df = (spark.read.options(**CSV_AS_IT_IS, multiLine=True, emptyValue=_EMPTY_TEXT).schema(schema).csv(path)
+          .withColumn("_line", F.monotonically_increasing_id()).replace(_EMPTY_TEXT, "", ["brand", "model", "product_code"]))
     return (df.withColumn("rank", F.row_number().over(Window.orderBy("_line")).cast("int"))
             .drop("_line"))
 
