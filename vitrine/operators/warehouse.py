@@ -4,15 +4,15 @@ A dimension member is created by the first observation (in
 ``(source_file, line_no)`` order) that presents an unseen key, and is never
 updated afterwards.  Instead of one lookup per row, each upsert is:
 
-1. a grouped ``min_by`` per key (partial aggregation, so a hot supplier or
-   product is combined on the map side),
+1. the smallest row number of each key (a hash aggregate of two narrow columns,
+   combined on the map side),
 2. an anti-join against the stored dimension,
-3. dense ids ``max(id) + 1, + 2, ...`` in first-seen order, assigned by a
-   distributed range sort (``operators.ids``).
+3. names and titles fetched by row number, for the new members only,
+4. dense ids ``max(id) + 1, + 2, ...`` in first-seen order.
 
-Facts resolve their three keys with equi-joins and get ids in observation
-order the same way.  The batch's cleaned rows are checkpointed once, so the
-upserts and the facts read the same materialised batch.
+The batch is cleaned, numbered in observation order and stored once; the upserts
+and the facts read that table.  Facts resolve their three keys with equi-joins
+against stored lookup tables that hold just the batch's keys.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from vitrine.functions.patterns import UNKNOWN_PARTY
 from vitrine.functions.text import utrim
 from vitrine.functions.values import brand_of, model_of, product_code_of, variant_of
 from vitrine.operators.clean import clean_snapshot, supplier_code
-from vitrine.operators.ids import assign_ordinals
+from vitrine.operators.ids import assign_ordinals, renumber
 from vitrine.session import materialize
 from vitrine.sources.star import LISTINGS, PRODUCTS, SELLERS, SUPPLIERS, Star
 
@@ -38,11 +38,6 @@ REASONS = (NO_TITLE, NO_SUPPLIER, AMOUNT_OVERFLOW)
 
 
 
-def _order() -> F.Column:
-    """Observation order: source file, then line."""
-    return F.struct("source_file", "line_no")
-
-
 def _reason(df: DataFrame) -> F.Column:
     """Why a cleaned row is not loaded: no title, no supplier, or a price too large to store."""
     overflow = F.lit(False)
@@ -80,6 +75,17 @@ def observations(prepared: DataFrame) -> DataFrame:
     return prepared.filter(F.col("reason").isNull() | (F.col("reason") == AMOUNT_OVERFLOW))
 
 
+def number_batch(prepared: DataFrame) -> DataFrame:
+    """The batch with its rows' ``number`` in observation order: by source file, then line."""
+    return assign_ordinals(prepared, ["source_file", "line_no"], "number")
+
+
+def _new_members(obs: DataFrame, keys: list[str], known: DataFrame, details: list[str], id_col: str, start: int) -> DataFrame:
+    """Keys that ``known`` lacks, in first-seen order, with ``details`` of the first row of each."""
+    firsts = obs.groupBy(*keys).agg(F.min("number").alias("number")).join(known, keys, "left_anti")
+    return assign_ordinals(firsts.join(obs.select("number", *details), "number"), ["number", *keys], id_col, start)
+
+
 def _next_id(dim: DataFrame, id_col: str) -> int:
     top = dim.agg(F.max(id_col)).first()[0]
     return int(top or 0) + 1
@@ -87,12 +93,9 @@ def _next_id(dim: DataFrame, id_col: str) -> int:
 
 def upsert_suppliers(obs: DataFrame, suppliers: DataFrame, next_id: int | None = None) -> DataFrame:
     """New supplier rows for codes the dimension lacks (first-seen name, or ``Desconhecido``)."""
-    firsts = obs.groupBy("supplier_code").agg(
-        F.min_by("supplier_name", _order()).alias("name"), F.min(_order()).alias("first"))
     known = suppliers.select(F.col("code").alias("supplier_code"))
-    new = firsts.join(known, "supplier_code", "left_anti")
-    new = assign_ordinals(new, ["first", "supplier_code"], "id_fornecedor",
-                          next_id or _next_id(suppliers, "id_fornecedor"))
+    new = _new_members(obs, ["supplier_code"], known, [F.col("supplier_name").alias("name")], "id_fornecedor",
+                       next_id or _next_id(suppliers, "id_fornecedor"))
     return new.select("id_fornecedor",
                       F.when(F.col("name") == "", F.lit(UNKNOWN_PARTY)).otherwise(F.col("name")).alias("name"),
                       F.col("supplier_code").alias("code"))
@@ -105,24 +108,18 @@ def _supplier_ids(suppliers: DataFrame) -> DataFrame:
 def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame,
                    next_id: int | None = None) -> DataFrame:
     """New seller rows for (name, supplier) pairs the dimension lacks (byte-equal names)."""
-    pairs = obs.groupBy("seller_key", "supplier_code").agg(F.min(_order()).alias("first"))
-    pairs = (pairs.join(_supplier_ids(suppliers), "supplier_code", "inner")
-             .groupBy("seller_key", "fk_fornecedor").agg(F.min("first").alias("first")))
+    pairs = obs.groupBy("seller_key", "supplier_code").agg(F.min("number").alias("number"))
+    pairs = pairs.join(_supplier_ids(suppliers), "supplier_code")
     known = sellers.select(F.col("name").alias("seller_key"), "fk_fornecedor")
-    new = pairs.join(known, ["seller_key", "fk_fornecedor"], "left_anti")
-    new = assign_ordinals(new, ["first", "seller_key", "fk_fornecedor"], "id_seller",
-                          next_id or _next_id(sellers, "id_seller"))
+    new = _new_members(pairs, ["seller_key", "fk_fornecedor"], known, [], "id_seller", next_id or _next_id(sellers, "id_seller"))
     return new.select("id_seller", F.col("seller_key").alias("name"), "fk_fornecedor")
 
 
 def upsert_products(obs: DataFrame, products: DataFrame, next_id: int | None = None) -> DataFrame:
     """New product rows for codes the dimension lacks; attributes from the first title."""
-    firsts = obs.groupBy("product_code").agg(
-        F.min_by("produto", _order()).alias("title"), F.min(_order()).alias("first"))
     known = products.select(F.col("code").alias("product_code"))
-    new = firsts.join(known, "product_code", "left_anti")
-    new = assign_ordinals(new, ["first", "product_code"], "id_product",
-                          next_id or _next_id(products, "id_product"))
+    new = _new_members(obs, ["product_code"], known, [F.col("produto").alias("title")], "id_product",
+                       next_id or _next_id(products, "id_product"))
     new = new.withColumn("brand", brand_of("title"))
     return new.select("id_product", "brand", F.col("product_code").alias("code"),
                       model_of("title", F.col("brand")).alias("model"), variant_of("title").alias("variante"))
@@ -132,23 +129,26 @@ def build_listings(accepted: DataFrame, suppliers: DataFrame, sellers: DataFrame
                    next_id: int) -> DataFrame:
     """One fact per accepted observation, keys resolved, ids in observation order.
 
-    Where a dimension holds a key twice, the smaller id is used.
+    Where a dimension holds a key twice, the smaller id is used.  The lookup tables are stored
+    before the joins, which lets adaptive execution split the rows of a key with very many.
     """
-    sel = (sellers.groupBy(F.col("name").alias("seller_key"), "fk_fornecedor")
-           .agg(F.min("id_seller").alias("fk_seller")))
-    prod = products.groupBy(F.col("code").alias("product_code")).agg(F.min("id_product").alias("fk_product"))
-    facts = (accepted.join(_supplier_ids(suppliers), "supplier_code", "inner")
-             .join(sel, ["seller_key", "fk_fornecedor"], "inner")
-             .join(prod, "product_code", "inner"))
+    def lookup(table: DataFrame, keys: list[str], id_col: str, name: str) -> DataFrame:
+        used = accepted.select(*[k for k in keys if k in accepted.columns]).distinct()
+        return materialize(table.join(used, used.columns, "left_semi").groupBy(*keys).agg(F.min(id_col).alias(name)), "lookup")
+
+    facts = (accepted.join(lookup(suppliers.withColumnRenamed("code", "supplier_code"), ["supplier_code"], "id_fornecedor", "fk_fornecedor"),
+                           "supplier_code")
+             .join(lookup(sellers.withColumnRenamed("name", "seller_key"), ["seller_key", "fk_fornecedor"], "id_seller", "fk_seller"),
+                   ["seller_key", "fk_fornecedor"])
+             .join(lookup(products.withColumnRenamed("code", "product_code"), ["product_code"], "id_product", "fk_product"), "product_code"))
     prazo = F.col("prazo_entrega")
     facts = facts.select(
-        "source_file", "line_no",
-        F.substring(F.coalesce(F.col("url"), F.lit("")), 1, 500).alias("url"),
+        "number", F.substring(F.coalesce(F.col("url"), F.lit("")), 1, 500).alias("url"),
         "price", F.col("avaliacao_val").alias("avaliacao"), F.col("frete_price_val").alias("frete_price"),
         F.when(prazo.isNull() | (utrim(prazo) == ""), F.lit(None).cast("string"))
         .otherwise(F.substring(prazo, 1, 100)).alias("prazo_entrega"),
         F.col("created_at_ts").alias("created_at"), "fk_product", "fk_seller", "fk_fornecedor")
-    facts = assign_ordinals(facts, ["source_file", "line_no"], "id_list", next_id)
+    facts = renumber(facts, accepted, "number", "id_list", next_id)
     return facts.select(*[f.name for f in LISTINGS.fields])
 
 
@@ -190,7 +190,7 @@ def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None,
     (largest id per table, when the caller keeps track of them) spares the
     scans of the star's id columns.
     """
-    prepared = materialize(prepare_batch(raw, now), "batch")
+    prepared = number_batch(prepare_batch(raw, now))
     obs = observations(prepared)
     nxt = {k: v + 1 for k, v in (known_max_ids or max_ids(star)).items()}
     new_sup = upsert_suppliers(obs, star.fornecedores, nxt["fornecedores"])
@@ -205,10 +205,11 @@ def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None,
     tally = prepared.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason").isin(NO_TITLE, NO_SUPPLIER)).alias("rows_dropped"),
-        F.count_if(F.col("reason") == AMOUNT_OVERFLOW).alias("rows_rejected")).first()
+        F.count_if(F.col("reason") == AMOUNT_OVERFLOW).alias("rows_rejected"),
+        F.count_if(F.col("reason").isNull()).alias("rows_inserted")).first()
     spark = raw.sparkSession
     counts = spark.createDataFrame(
-        [(tally["rows_read"], tally["rows_dropped"], tally["rows_rejected"], facts.count(),
+        [(tally["rows_read"], tally["rows_dropped"], tally["rows_rejected"], tally["rows_inserted"],
           new_sup.count(), new_sel.count(), new_prod.count())],
         "rows_read long, rows_dropped long, rows_rejected long, rows_inserted long, "
         "new_suppliers long, new_sellers long, new_products long")

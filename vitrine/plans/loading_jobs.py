@@ -18,7 +18,6 @@ from vitrine.plans.cleaning_jobs import (_FRETE_SQL, _PRICE_SQL, _RATING_SQL, _S
 from vitrine.plans.load import ingest
 from vitrine.plans.report_jobs import CHEAPEST_PRODUCTS_SQL, REPORT_VIEW_SQL
 from vitrine.session import fresh_folder
-from vitrine.session import materialize
 from vitrine.sources.star import StarLocation, read_star, read_star_tables
 from vitrine.sources.tables import read_table
 
@@ -31,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.observations(W.prepare_batch(_raw(spark, tables_dir)))
+    return W.observations(W.number_batch(W.prepare_batch(_raw(spark, tables_dir))))
 
 
 def upsert_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def upsert_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller rows the snapshots add to the stored dimension."""
     star = read_star(spark, tables_dir)
-    obs = materialize(_observations(spark, tables_dir), "batch")
+    obs = _observations(spark, tables_dir)
     new_sup = W.upsert_suppliers(obs, star.fornecedores)
     return W.upsert_sellers(obs, star.fornecedores.unionByName(new_sup), star.sellers)
 
