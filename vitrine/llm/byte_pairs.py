@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: How texts are split before merging: contractions, words, numbers, signs, white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 _AT_ONCE = 1 << 18  # characters, pre-tokens or token ids of a text handled at once
-_REMEMBERED = 1 << 18  # pre-tokens whose ids a task keeps
+_REMEMBERED = 1 << 17  # pre-tokens whose ids a task keeps
 
 
 def pre_tokens(text: str, split: regex.Pattern) -> Iterator[list[str]]:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 #: Runs of these characters count as one space when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: A chunk runs to the first sentence end after 256 characters, or for 2048 characters.
@@ -69,9 +71,12 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col(id_col).alias("id"), F.sha2(text, 256).alias("text_sha256"),
         F.transform(chunks_of(text), lambda c: identifier(c, salt)).alias("recipe"))
     groups = recipes.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        F.col("id").alias(id_col), "keep_id", "group_size",
-        F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"), "text_sha256")
+    # stored before the join, so that adaptive execution can split a recipe that very many rows have
+    repeated = materialize(groups.filter("group_size > 1"), "repeated-recipes")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    return recipes.join(repeated, "recipe", "left").select(
+        F.col("id").alias(id_col), keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("id") == keep_id, F.lit(False)).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

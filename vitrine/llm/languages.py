@@ -36,15 +36,12 @@ def visible_text(html: str | None) -> str:
     return unescape(_HIDDEN.sub(" ", html or ""))
 
 
-def triple_counts(text: str | None) -> np.ndarray:
-    """How often each cell's byte triples occur in the lower-cased letters and spaces of a text."""
-    counts = np.zeros(CELLS, np.int64)
+def triples(text: str | None) -> Iterator[np.ndarray]:
+    """The cells of all byte triples in the lower-cased letters and spaces of a text, in parts."""
     data = re.sub(r"[\W\d_]+", " ", (text or "").lower()).encode("utf-8", "replace")
-    for start in range(0, len(data), _PIECE):
+    for start in range(0, len(data) - 2, _PIECE):
         b = np.frombuffer(data[start:start + _PIECE + 2], np.uint8).astype(np.uint32)
-        if len(b) > 2:
-            counts += np.bincount((b[:-2] * 40503 + b[1:-1] * 2309 + b[2:] * 67) % CELLS, minlength=CELLS)
-    return counts
+        yield (b[:-2] * 40503 + b[1:-1] * 2309 + b[2:] * 67) % CELLS
 
 
 def count_triples(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -53,8 +50,10 @@ def count_triples(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                totals[lang] = totals.get(lang, 0) + triple_counts(text)
+            for start in range(0, len(batch), 500):
+                for lang, part in batch.iloc[start:start + 500].groupby("lang"):
+                    cells = np.concatenate([np.zeros(0, np.uint32), *(c for text in part["text"] for c in triples(text))])
+                    totals[lang] = totals.get(lang, 0) + np.bincount(cells, minlength=CELLS)
         for lang, counts in totals.items():
             cells = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": lang, "cell": cells, "n": counts[cells]})
@@ -87,8 +86,8 @@ def _weigh_text(pages: DataFrame, model: dict[str, np.ndarray], html_col: str, t
     @F.pandas_udf("array<double>")
     def weigh(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in pages:
-            counts = (triple_counts(visible_text(html)) for html in batch)
-            yield pd.Series([list(trust * (n[cells := np.flatnonzero(n)] @ table[cells])) for n in counts], dtype=object)
+            yield pd.Series([list(trust * sum((table[cells].sum(axis=0, dtype=float) for cells in triples(visible_text(html))),
+                                              np.zeros(table.shape[1]))) for html in batch], dtype=object)
 
     return pages.withColumn("text_evidence", weigh(F.col(html_col)))
 
@@ -131,7 +130,8 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], id_col: s
     rows = materialize(rows.withColumn("suffix", F.substring_index("host", ".", -1))
                        .withColumn("share", _softmax(F.col("text_evidence"))), "page-evidence")
 
-    by_host = _sums(rows, ["host", "suffix"], "share", size, "of_host")
+    # stored before the join, so that adaptive execution can split a host with very many pages
+    by_host = materialize(_sums(rows, ["host", "suffix"], "share", size, "of_host"), "hosts")
     by_suffix = _sums(rows, ["suffix"], "share", size, "of_suffix")
     everything = [n or 0.0 for n in _sums(rows, [], "share", size, "of_all").first()["of_all"]]  # a number for each language
     by_declared = _sums(rows, ["declared"], "share", size, "of_declared")
