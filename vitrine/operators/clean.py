@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.patterns import BRANDS
 from vitrine.functions.text import utrim
 from vitrine.functions.values import (brand_of, model_of, money_from_number, money_from_text,
                                       product_code_of, rating_from_text, timestamp_day_first, timestamp_from_text,
@@ -128,9 +129,9 @@ def distinct_titles(df: DataFrame, col: str = "produto") -> DataFrame:
     return df.select(col).filter(F.col(col).isNotNull()).distinct()
 
 
-def tag_brand(titles: DataFrame) -> DataFrame:
+def tag_brand(titles: DataFrame, brands: list[str] = BRANDS) -> DataFrame:
     """Brand of each distinct title."""
-    return distinct_titles(titles).withColumn("brand", brand_of("produto"))
+    return distinct_titles(titles).withColumn("brand", brand_of("produto", brands))
 
 
 def extract_variant(titles: DataFrame) -> DataFrame:
@@ -138,10 +139,10 @@ def extract_variant(titles: DataFrame) -> DataFrame:
     return distinct_titles(titles).withColumn("variante", variant_of("produto"))
 
 
-def extract_model(titles: DataFrame) -> DataFrame:
+def extract_model(titles: DataFrame, brands: list[str] = BRANDS) -> DataFrame:
     """Model name of each distinct title."""
-    with_brand = distinct_titles(titles).withColumn("brand", brand_of("produto"))
-    return with_brand.select("produto", model_of("produto", F.col("brand")).alias("model"))
+    with_brand = distinct_titles(titles).withColumn("brand", brand_of("produto", brands))
+    return with_brand.select("produto", model_of("produto", F.col("brand"), brands).alias("model"))
 
 
 def add_product_code(titles: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.patterns import UNKNOWN_PARTY
+from vitrine.functions.patterns import BRANDS, UNKNOWN_PARTY
 from vitrine.functions.text import utrim
 from vitrine.functions.values import brand_of, model_of, product_code_of, variant_of
 from vitrine.operators.clean import clean_snapshot, supplier_code
@@ -115,14 +115,15 @@ def upsert_sellers(obs: DataFrame, suppliers: DataFrame, sellers: DataFrame,
     return new.select("id_seller", F.col("seller_key").alias("name"), "fk_fornecedor")
 
 
-def upsert_products(obs: DataFrame, products: DataFrame, next_id: int | None = None) -> DataFrame:
+def upsert_products(obs: DataFrame, products: DataFrame, next_id: int | None = None,
+                    brands: list[str] = BRANDS) -> DataFrame:
     """New product rows for codes the dimension lacks; attributes from the first title."""
     known = products.select(F.col("code").alias("product_code"))
     new = _new_members(obs, ["product_code"], known, [F.col("produto").alias("title")], "id_product",
                        next_id or _next_id(products, "id_product"))
-    new = new.withColumn("brand", brand_of("title"))
+    new = new.withColumn("brand", brand_of("title", brands))
     return new.select("id_product", "brand", F.col("product_code").alias("code"),
-                      model_of("title", F.col("brand")).alias("model"), variant_of("title").alias("variante"))
+                      model_of("title", F.col("brand"), brands).alias("model"), variant_of("title").alias("variante"))
 
 
 def build_listings(accepted: DataFrame, suppliers: DataFrame, sellers: DataFrame, products: DataFrame,
@@ -182,7 +183,7 @@ def max_ids(star: Star) -> dict[str, int]:
 
 
 def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None,
-               known_max_ids: dict[str, int] | None = None) -> Load:
+               known_max_ids: dict[str, int] | None = None, brands: list[str] = BRANDS) -> Load:
     """Clean one raw batch and compute what it adds to ``star`` (nothing is written).
 
     The prepared batch is written once, so every part below reads the same
@@ -197,7 +198,7 @@ def load_batch(raw: DataFrame, star: Star, now: dt.datetime | None = None,
     all_sup = star.fornecedores.select(*[f.name for f in SUPPLIERS.fields]).unionByName(new_sup)
     new_sel = upsert_sellers(obs, all_sup, star.sellers, nxt["sellers"])
     all_sel = star.sellers.select(*[f.name for f in SELLERS.fields]).unionByName(new_sel)
-    new_prod = upsert_products(obs, star.products, nxt["products"])
+    new_prod = upsert_products(obs, star.products, nxt["products"], brands)
     all_prod = star.products.select(*[f.name for f in PRODUCTS.fields]).unionByName(new_prod)
     accepted = prepared.filter(F.col("reason").isNull())
     facts = build_listings(accepted, all_sup, all_sel, all_prod, nxt["listings"])
