@@ -90,16 +90,16 @@ def test_streamed_trend_and_ranking_equal_batch_also_after_restart(spark, sf001,
     src = _split_listings(spark, sf001, f"{scratch}/facts")
     dims = read_star(spark, sf001)
     view = V.report_view(dims)
-    trend = SJ.daily_price_trend_stream(spark, src, dims, f"{scratch}/t/out", f"{scratch}/t/ck")
+    trend = SJ.daily_price_trend_stream(spark, src, dims, f"{scratch}/t/out", f"{scratch}/t/ck", files_per_trigger=1)
     ok, msg = rows_equal([tuple(r) for r in trend.collect()], [tuple(r) for r in R.daily_price_trend(view).collect()])
     assert ok, msg
     assert len(SJ._epoch_dirs(spark, f"{scratch}/t/out")) == 2  # older epochs of the run are pruned
-    cheap = SJ.cheapest_products_stream(spark, src, dims, f"{scratch}/c/out", f"{scratch}/c/ck")
+    cheap = SJ.cheapest_products_stream(spark, src, dims, f"{scratch}/c/out", f"{scratch}/c/ck", files_per_trigger=1)
     want = R.cheapest_products(view).collect()
     ok, msg = rows_equal([tuple(r) for r in cheap.collect()], [tuple(r) for r in want])
     assert ok, msg
     # restart on the same progress record: nothing new, same answer
-    again = SJ.cheapest_products_stream(spark, src, dims, f"{scratch}/c/out", f"{scratch}/c/ck")
+    again = SJ.cheapest_products_stream(spark, src, dims, f"{scratch}/c/out", f"{scratch}/c/ck", files_per_trigger=1)
     ok, msg = rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in want])
     assert ok, msg
     assert LISTINGS.fieldNames()[0] == "id_list"
@@ -133,9 +133,9 @@ def test_offer_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     for i in range(3):
         pages.filter(F.col("fetch_id") % 3 == i).coalesce(1).write.parquet(f"{scratch}/pages/part={i}")
     links = unpivot_links(spark, sf001)
-    first = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck")
+    first = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1)
     n = first.count()
-    again = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck")
+    again = SJ.offer_extraction_stream(spark, f"{scratch}/pages/part=*", links, f"{scratch}/out", f"{scratch}/ck", files_per_trigger=1)
     want = offers_from(links, pages).filter(F.col("fetch_id").isNotNull())
     assert again.count() == n == want.count()
     ok, msg = rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in want.select(*again.columns).collect()])
