@@ -25,7 +25,7 @@ def test_cleaning_matches_sql_on_odd_tables(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["upsert_suppliers", "upsert_sellers", "upsert_products", "build_listings",
-                                  "ingest_rejects", "ingest_counts"])
+                                  "ingest_batch", "ingest_rejects", "ingest_counts"])
 def test_loading_matches_sql(spark, sf001, name):
     ok, msg = compare(getattr(LJ, name)(spark, sf001), getattr(LJ, name.upper() + "_SQL"), sf001)
     assert ok, msg
