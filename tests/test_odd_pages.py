@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 
-from vitrine.functions.html_select import json_values
+from vitrine.functions.html_select import json_values, read_page
+from vitrine.functions.html_tokens import decode_references, tokens
 from vitrine.functions.stores import STORES, Store
 from vitrine.operators import extract as X
 from vitrine.sources.tables import read_table
@@ -60,6 +62,31 @@ def test_scripts_are_those_of_the_parsed_page(spark):
     assert [r.jsonld for r in extracted(spark, pages)] == [['{"a": "<!-- kept -->"}'], ['{"b": 1}'], ['{"shown": 1}'], ['{"c": 1}'], [], []]
 
 
+@pytest.mark.parametrize("page, prices", [
+    ("<a " * 20_000, 0), ("<!--" * 20_000, 0), ("<script>" * 20_000, 0), ("<title>" * 20_000, 0), ("<a b='" * 20_001 + '"', 0), ("<" * 60_000, 0),
+    ("<div>" * 20_000 + "</p>" * 20_000, 0), ('<b class="price">R$ 10,00 ' * 3000, 3000), ('<b class="price">word ' * 20_000 + "R$ 1,00", 20_000),
+    ("&#" + "9" * 20_000, 0), ('<div class="priceCard">' * 3000 + "<strong>R$ 2,00", 3001)])
+def test_no_page_takes_longer_than_its_size_explains(page, prices):
+    began = time.process_time()
+    _, found = read_page(page, "kabum", {"kabum": (".priceCard strong",)}, whole=False)
+    assert time.process_time() - began < 1
+    assert len(found) == prices
+
+
+def test_parts_of_a_page():
+    page = """<!DOCTYPE html><A HREF='x>y' b c=d/>1 < 2 &amp; 3&#0065;</a ><br/><!-- <p> --><!--><i/>x<script>if (a</b) "</p>"</SCRIPT><title>&lt;b> <b></title></ p><p"""
+    assert list(tokens(page)) == [
+        ("start", "a", {"href": "x>y", "b": "", "c": "d/"}), ("text", "1 < 2 & 3A", None), ("end", "a", None), ("void", "br", {}), ("void", "i", {}),
+        ("text", "x", None), ("start", "script", {}), ("text", 'if (a</b) "</p>"', None), ("end", "script", None), ("start", "title", {}),
+        ("text", "<b> <b>", None), ("end", "title", None)]
+    assert decode_references("&eacute;&#xe9;&#99999999999;&#xD800;&nix;&") == "éé\ufffd\ufffd&nix;&"
+
+
+def test_elements_without_an_end_hold_all_that_follows():
+    _, found = read_page('<b class="price">R$ 1,00 <i class="price">x R$ 2,00</i><p class="price">none</p>', "", {})
+    assert [f["text"] for f in found] == ["R$ 1,00 x R$ 2,00 none", "x R$ 2,00"]
+
+
 def test_collection_time_is_the_fetch_time_in_any_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

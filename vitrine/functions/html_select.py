@@ -1,14 +1,14 @@
 """JSON-LD values, and price candidates from page elements matched by CSS selectors.
 
-HTML is parsed with the standard library's ``html.parser`` into a light
-element tree that tolerates unclosed tags (an end tag closes the nearest open
-element of its name; void elements never take children).  The selectors the
-stores need are small: a tag name, ``.class`` tokens, ``[attr="v"]`` and
-``[attr*="v"]`` attribute tests, and the descendant combinator (a space).
+A page is read once, tag by tag (``functions.html_tokens``), while the open elements are kept
+on a stack.  An end tag closes the nearest open element of its name; void elements never take
+children.  The selectors the stores need are small: a tag name, ``.class`` tokens,
+``[attr="v"]`` and ``[attr*="v"]`` attribute tests, and the descendant combinator (a space).
 
-For every selector in order, every matching element in document order gives
-its text -- all descendant text joined by spaces, white space collapsed --
-and the text is kept when it holds a Brazilian money amount.
+For every selector in order, every matching element in document order gives its text -- all
+descendant text joined by spaces, white space collapsed -- and the text is kept when it holds a
+Brazilian money amount.  All texts are stretches of the page's one text, so elements that lie in
+each other, as unclosed tags make them, don't have it built again for each.
 
 This module is pickled by value into the Arrow UDF, so executors need only
 the standard library, pandas and pyarrow.
@@ -19,88 +19,22 @@ from __future__ import annotations
 import json
 import re
 import sys
-from html.parser import HTMLParser
+from bisect import bisect_left
+from collections import Counter
 
 import pandas as pd
 
+from vitrine.functions.html_tokens import tokens
 from vitrine.functions.patterns import BR_NUMBER, SELECTORS_COMMON
 
-# Elements that never have children.
-VOID_ELEMENTS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
-                 "meta", "param", "source", "track", "wbr", "basefont", "bgsound", "command", "frame",
-                 "image", "isindex", "nextid", "spacer"}
 # Elements whose text is code or a template, not page text.
 NON_TEXT_ELEMENTS = {"script", "style", "template"}
 
 _AMOUNT = re.compile(BR_NUMBER)
-_WS = re.compile(r"\s+")
 _COMPOUND = re.compile(r"""([a-zA-Z][\w-]*)?((?:\.[\w-]+|\[[\w-]+(?:[*]?=)"[^"]*"\])*)""")
 _PART = re.compile(r"""\.([\w-]+)|\[([\w-]+)([*]?=)"([^"]*)"\]""")
 
 
-class _Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
-
-    def __init__(self, tag: str, attrs: dict[str, str], parent: "_Element | None"):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
-
-    def classes(self) -> list[str]:
-        return self.attrs.get("class", "").split()
-
-
-def _strings(el: _Element) -> list[str]:
-    out: list[str] = []
-    stack: list = [el]
-    while stack:
-        node = stack.pop()
-        if isinstance(node, str):
-            out.append(node)
-            continue
-        for child in reversed(node.children):
-            if isinstance(child, str) or child.tag not in NON_TEXT_ELEMENTS:
-                stack.append(child)
-    return out
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = _Element("[document]", {}, None)
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        node = _Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        node = _Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse(html: str) -> _Element:
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
-    return builder.root
-
-
 def _compile(selector: str):
     """A selector as a list of compound tests, outermost first."""
     steps = []
@@ -119,60 +53,83 @@ def _compile(selector: str):
     return steps
 
 
-def _matches_compound(el: _Element, step) -> bool:
-    tag, classes, attrs = step
-    if tag is not None and el.tag != tag:
+def _fits(tag: str, attributes: dict[str, str], step) -> bool:
+    """Whether an element passes one compound test of a selector."""
+    name, classes, tests = step
+    if name is not None and tag != name:
         return False
-    if classes:
-        have = el.classes()
-        if any(c not in have for c in classes):
-            return False
-    for name, op, value in attrs:
-        if name not in el.attrs:
-            return False
-        actual = " ".join(el.attrs[name].split()) if name == "class" else el.attrs[name]
-        if op == "=" and actual != value:
+    if classes and not set(classes) <= set(attributes.get("class", "").split()):
+        return False
+    for key, op, value in tests:
+        if key not in attributes:
             return False
-        if op == "*=" and (not value or value not in actual):
+        actual = " ".join(attributes[key].split()) if key == "class" else attributes[key]
+        if op == "=" and actual != value or op == "*=" and (not value or value not in actual):
             return False
     return True
 
 
-def _matches(el: _Element, steps) -> bool:
-    if not _matches_compound(el, steps[-1]):
-        return False
-    i = len(steps) - 2
-    node = el.parent
-    while i >= 0 and node is not None:
-        if node.tag != "[document]" and _matches_compound(node, steps[i]):
-            i -= 1
-        node = node.parent
-    return i < 0
-
-
-def _elements(root: _Element) -> list[_Element]:
-    out: list[_Element] = []
-    stack = list(reversed([c for c in root.children if not isinstance(c, str)]))
-    while stack:
-        node = stack.pop()
-        out.append(node)
-        stack.extend(reversed([c for c in node.children if not isinstance(c, str)]))
-    return out
-
-
-_COMPILED: dict[str, list] = {}
-
-
-def price_elements(elements: list[_Element], selectors: tuple[str, ...]) -> list[dict]:
-    """``[{'text', 'source'}]``: the elements that hold a money amount, by selector."""
+class _Reader:
+    """One pass over a page: its text, the JSON-LD scripts, and where in the text matching elements begin and end."""
+
+    def __init__(self, html: str, selectors: list[str]):
+        steps = [_compile(s) for s in selectors]
+        tags = {part[0] for parts in steps for part in parts if not part[1] and not part[2]}
+        self.matches: dict[str, list[list[int]]] = {s: [] for s in selectors}
+        self.scripts: list[str] = []
+        words: list[str] = []
+        # open elements: tag, stretches of text to end with it, steps passed of each selector
+        stack: list[tuple[str, list[list[int]], tuple[int, ...]]] = [("", [], (0,) * len(steps))]
+        depth: Counter[str] = Counter()
+        size, hidden, script = 0, 0, False
+        for kind, value, attributes in tokens(html):
+            if kind == "text":
+                if script:
+                    self.scripts.append(value)
+                elif not hidden and (text := " ".join(value.split())):
+                    words.append(text)
+                    size += len(text) + 1
+            elif kind == "start":
+                script = value == "script" and attributes.get("type", "").strip().lower() == "application/ld+json"
+                passed, own = stack[-1][2], []
+                for k, (selector, parts) in enumerate(zip(selectors, steps, strict=True) if attributes or value in tags else ()):
+                    done = passed[k]
+                    if done == len(parts) - 1:
+                        if _fits(value, attributes, parts[done]):
+                            own.append([size, size])
+                            self.matches[selector].append(own[-1])
+                    elif _fits(value, attributes, parts[done]):
+                        passed = (*passed[:k], done + 1, *passed[k + 1:])
+                stack.append((value, own, passed))
+                depth[value] += 1
+                hidden += value in NON_TEXT_ELEMENTS
+            elif kind == "end" and depth[value]:
+                script, closed = False, ""
+                while closed != value:
+                    closed, own, _ = stack.pop()
+                    depth[closed] -= 1
+                    hidden -= closed in NON_TEXT_ELEMENTS
+                    for stretch in own:
+                        stretch[1] = size
+        for _, own, _ in stack:
+            for stretch in own:
+                stretch[1] = size
+        self.text = " ".join(words)
+
+
+def price_elements(page: _Reader, selectors: tuple[str, ...], whole: bool) -> list[dict]:
+    """``[{'text', 'source'}]``: the elements that hold a money amount, by selector.
+
+    The text is that of the whole element, or just its first amount.
+    """
+    amounts = [m.span() for m in _AMOUNT.finditer(page.text)]
     out = []
-    for sel in selectors:
-        steps = _COMPILED.get(sel) or _COMPILED.setdefault(sel, _compile(sel))
-        for el in elements:
-            if _matches(el, steps):
-                text = _WS.sub(" ", " ".join(_strings(el))).strip()
-                if text and _AMOUNT.search(text):
-                    out.append({"text": text, "source": f"sel:{sel}"})
+    for selector in selectors:
+        for start, end in page.matches[selector]:
+            first = bisect_left(amounts, (start, 0))
+            if first < len(amounts) and amounts[first][1] <= end:
+                at, to = (start, end) if whole else amounts[first]
+                out.append({"text": page.text[at:to].strip(), "source": f"sel:{selector}"})
     return out
 
 
@@ -207,27 +164,28 @@ def json_values(text: str) -> list[str]:
         return []
 
 
-def jsonld_of(elements: list[_Element]) -> list[str]:
+def jsonld_of(page: _Reader) -> list[str]:
     """The values of a page's JSON-LD scripts, in document order."""
-    scripts = (el for el in elements if el.tag == "script" and el.attrs.get("type", "").strip().lower() == "application/ld+json")
-    return [value for el in scripts for value in json_values("".join(c for c in el.children if isinstance(c, str)))]
+    return [value for script in page.scripts for value in json_values(script)]
 
 
-def read_page(html: str | None, site: str | None, selectors: dict[str, tuple[str, ...]]) -> tuple[list[str], list[dict]]:
-    """JSON-LD values and price candidates of one page, from a single parse.
+def read_page(html: str | None, site: str | None, selectors: dict[str, tuple[str, ...]], whole: bool = True) -> tuple[list[str], list[dict]]:
+    """JSON-LD values and price candidates of one page, from a single pass.
 
     ``selectors`` are those of each site; the common ones apply to every page after them.
+    Unless the ``whole`` texts of elements are asked for, candidates hold their first amount only.
     """
-    elements = _elements(parse(html)) if html else []
-    return jsonld_of(elements), price_elements(elements, (*selectors.get(site or "", ()), *SELECTORS_COMMON))
+    wanted = (*selectors.get(site or "", ()), *SELECTORS_COMMON)
+    page = _Reader(html or "", list(dict.fromkeys(wanted)))
+    return jsonld_of(page), price_elements(page, wanted, whole)
 
 
-def read_pages(html: pd.Series, site: pd.Series, selectors: dict[str, tuple[str, ...]]) -> pd.DataFrame:
-    return pd.DataFrame([read_page(h, s, selectors) for h, s in zip(html, site)], columns=["jsonld", "prices"])
+def read_pages(html: pd.Series, site: pd.Series, selectors: dict[str, tuple[str, ...]], whole: bool = True) -> pd.DataFrame:
+    return pd.DataFrame([read_page(h, s, selectors, whole) for h, s in zip(html, site)], columns=["jsonld", "prices"])
 
 
 def read_jsonld(html: pd.Series) -> pd.Series:
-    return pd.Series([jsonld_of(_elements(parse(h))) if h else [] for h in html], dtype=object)
+    return pd.Series([jsonld_of(_Reader(h, [])) if h else [] for h in html], dtype=object)
 
 
 def _register_by_value() -> None:

@@ -36,13 +36,16 @@ def tag_site(pages: DataFrame, stores: tuple[Store, ...] = STORES) -> DataFrame:
     return pages.select("fetch_id", "url", site_of("url", stores).alias("site"))
 
 
-def page_parts(html: Column | str, site: Column, stores: tuple[Store, ...] = STORES) -> Column:
-    """``jsonld`` (JSON texts) and ``prices`` (text and source of price elements) of a page."""
+def page_parts(html: Column | str, site: Column, stores: tuple[Store, ...] = STORES, whole: bool = False) -> Column:
+    """``jsonld`` (JSON texts) and ``prices`` (text and source of price elements) of a page.
+
+    A price element's text is its first amount, or all of it if the ``whole`` text is asked for.
+    """
     selectors = {s.site: s.selectors for s in stores}
 
     @F.pandas_udf(PAGE_PARTS)
     def read(html: pd.Series, site: pd.Series) -> pd.DataFrame:
-        return html_select.read_pages(html, site, selectors)
+        return html_select.read_pages(html, site, selectors, whole)
 
     return read(F.coalesce(col_(html), F.lit("")), site)
 
@@ -135,7 +138,7 @@ def jsonld_price_candidates(pages: DataFrame) -> DataFrame:
 
 
 def dom_price_candidates(pages: DataFrame) -> DataFrame:
-    vals = pages.select("fetch_id", page_parts("html", site_of("url"))["prices"].alias("c"))
+    vals = pages.select("fetch_id", page_parts("html", site_of("url"), whole=True)["prices"].alias("c"))
     return (vals.select("fetch_id", F.posexplode("c").alias("n", "c"))
             .select("fetch_id", F.col("n").cast("int"), "c.text", "c.source"))
 
