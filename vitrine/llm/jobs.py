@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, passages, personal_data, quality, simhash
+from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, passages, personal_data, quality, simhash, vector_codes
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
 
@@ -97,3 +99,15 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one, edits included."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight codes, with its error and that of all vectors of its label."""
+    coded, codebooks = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    coded = materialize(coded, "vector-codes")
+    # stored before the join, so that adaptive execution can split a label that very many vectors have
+    totals = materialize(coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("code_error").alias("label_error")), "label-errors")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error", F.lit(digest).alias("codebooks_sha256"))
