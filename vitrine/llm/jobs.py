@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, exact_copies, languages, mixing, neighbours, passages, personal_data, quality, simhash, vector_codes
+from vitrine.llm import byte_pairs, exact_copies, languages, main_text, mixing, neighbours, passages, personal_data, quality, simhash, vector_codes
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -111,3 +111,9 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", code.alias("code"), F.col("code_error").alias("error"), "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
