@@ -1,47 +1,39 @@
-"""Watchlist roles, link rows and page pairing against a pandas restatement over the stored file."""
+"""Watchlist roles, link rows and page pairing on small sheets and stored tables."""
 
 from __future__ import annotations
 
 import os
-import re
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from oracle import duck
 from vitrine.operators import watchlist as WL
 from vitrine.plans import extraction_jobs as EJ
 
 
-def clean(v):
-    return re.sub(r"\s+", " ", "" if v is None else str(v)).strip()
-
-
-def expected_links(path):
-    df = pq.read_table(path).to_pandas()
-    cols = list(df.columns)
-    name = next((c for c in cols if c.strip().lower() in {"nome", "produto", "product", "item", "descricao",
-                                                           "descrição"}), cols[0])
-    links = [c for c in cols if "link" in c.lower() or "url" in c.lower()]
-    rows = []
-    for _, r in df.iterrows():
-        nome = None if r[name] is None or (isinstance(r[name], float) and pd.isna(r[name])) else clean(r[name])
-        for c in links:
-            v = r[c]
-            url = clean(None if isinstance(v, float) and pd.isna(v) else v)
-            if url.startswith("http"):
-                rows.append((len(rows), nome, url, c))
-    return name, links, rows
+def test_links_of_a_sheet(spark):
+    # a made-up sheet: odd spacing, notes in link cells, an address without a scheme, a row without a title
+    sheet = [("  Phone\u00a0X ", "https://a/1", "see later", "http://b/1\n"), (None, "HTTPS://a/2", "", None), ("Phone  X", "www.a/3", " https://c/3 ", "https://b/3"),
+             ("Tablet", None, None, "https://not-a-link-column/4")]
+    table = spark.createDataFrame([(n, a, c, b) for n, a, c, b in sheet], "Produto string, Link_A string, minha_url string, notas string").coalesce(1)
+    roles = {(r["column"], r["role"]) for r in WL.profile_watchlist(table).collect()}
+    assert roles == {("Produto", "name"), ("Link_A", "link"), ("minha_url", "link")}
+    rows = table.withColumn("_file", F.lit("sheet")).withColumn("_row", F.monotonically_increasing_id())
+    found = WL.unpivot_links(rows, ["_file", "_row"], table.columns).orderBy("seq").collect()
+    assert [tuple(r) for r in found] == [(0, "Phone X", "https://a/1", "Link_A"), (1, "Phone X", "https://c/3", "minha_url")]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_links_match_pandas(spark, which, request):
+def test_links_of_stored_watchlists(spark, which, request):
+    """Every cell that holds an address gives one link, numbered from 0 without gaps."""
     tables = request.getfixturevalue(which)
-    name, links, want = expected_links(os.path.join(tables, "watchlist.parquet"))
-    roles = [(r["column"], r["role"]) for r in EJ.profile_watchlist(spark, tables).orderBy("position", "role").collect()]
-    assert roles[0] == (name, "name") and [c for c, role in roles if role == "link"] == links
-    got = [tuple(r) for r in EJ.unpivot_links(spark, tables).orderBy("seq").collect()]
-    assert got == want
+    links = EJ.unpivot_links(spark, tables).orderBy("seq").collect()
+    assert [r.seq for r in links] == list(range(len(links)))
+    cells = duck(tables).execute("""SELECT count(*) FILTER (trim(link_kabum, ' \t\n\u00a0') LIKE 'http%'), count(*) FILTER (trim(link_magalu, ' \t\n\u00a0') LIKE 'http%'),
+        count(*) FILTER (trim(link_outra_loja, ' \t\n\u00a0') LIKE 'http%') FROM watchlist""").fetchone()
+    assert tuple(sum(r.fonte_coluna == c for r in links) for c in ("link_kabum", "link_magalu", "link_outra_loja")) == cells
 
 
 def test_attach_pages_counts(spark, sf001):
