@@ -11,8 +11,9 @@ from oracle import compare
 from vitrine.operators import warehouse as W
 from vitrine.plans import cleaning_jobs as CJ
 from vitrine.plans import loading_jobs as LJ
+from vitrine.operators.warehouse import ID_COLUMNS, Settings
 from vitrine.plans.load import ingest
-from vitrine.sources.star import SCHEMAS, Star, StarLocation, read_star, read_star_tables
+from vitrine.sources.star import DIMENSIONS, SCHEMAS, Star, StarLocation, read_star, read_star_tables
 from vitrine.sources.tables import read_table
 
 
@@ -110,6 +111,50 @@ def test_every_load_appends_and_only_a_named_retry_replaces(spark, scratch):
     assert star.listings.join(star.products, F.col("fk_product") == F.col("id_product")).count() == 4
 
 
+def test_any_load_can_be_repeated_at_any_time(spark, scratch, odd):
+    """Facts of later loads still find their products, sellers and suppliers, and nothing changes its id."""
+    location, raw = StarLocation(root=f"{scratch}/star", seed=odd), read_table(spark, odd, "offer_snapshots")
+    batches = {"a": raw.filter("source_file < 'snapshots/2026-03-01'"), "b": raw.filter("source_file >= 'snapshots/2026-03-01'")}
+    first = {name: sorted(map(tuple, ingest(batch, location, name).facts.collect()), key=repr) for name, batch in batches.items()}
+    members = {dim: read_star_tables(spark, location).table(dim).count() for dim in DIMENSIONS}
+    for name in "aba":
+        again = ingest(batches[name], location, name)
+        assert sorted(map(tuple, again.facts.collect()), key=repr) == first[name]
+        assert again.counts.first()["new_products"] == again.products.count()
+    star = read_star_tables(spark, location)
+    assert {dim: star.table(dim).count() for dim in DIMENSIONS} == members
+    for facts in first.values():
+        loaded = spark.createDataFrame(facts, SCHEMAS["listings"])
+        for dim in DIMENSIONS:
+            key = {"fornecedores": "fk_fornecedor", "sellers": "fk_seller", "products": "fk_product"}[dim]
+            assert loaded.join(star.table(dim), F.col(key) == F.col(ID_COLUMNS[dim]), "left_anti").isEmpty(), dim
+
+
+def test_a_repeated_load_may_grow_and_shrink(spark, scratch):
+    location = StarLocation(root=f"{scratch}/star")
+    two = one_offer(spark, "Phone").union(one_offer(spark, "Watch", 2))
+    ingest(one_offer(spark, "Phone"), location, "a")
+    ingest(one_offer(spark, "Tablet"), location, "b")
+    assert [(r.id_list, r.fk_product) for r in ingest(two, location, "a").facts.orderBy("id_list").collect()] == [(1, 1), (3, 3)]
+    ingest(one_offer(spark, "Radio"), location, "c")
+    assert [(r.id_list, r.fk_product) for r in ingest(one_offer(spark, "Watch"), location, "a").facts.collect()] == [(1, 3)]
+    star = read_star_tables(spark, location)
+    assert sorted(r.id_list for r in star.listings.collect()) == [1, 2, 4]
+    assert sorted(r.id_product for r in star.products.collect()) == [1, 2, 3, 4]
+
+
+def test_sellers_of_any_spelling_are_one(spark, scratch):
+    # made-up offers
+    rows = [("Phone", "Loja", name, 1.0, "a.csv", k) for k, name in enumerate(["São João", "SAO JOAO ", "Sao  Joao", "Outro"], 2)]
+    raw = spark.createDataFrame(rows, one_offer(spark, "").schema)
+    location = StarLocation(root=f"{scratch}/star")
+    load = ingest(raw, location, settings=Settings(any_spelling=True))
+    assert [(r.id_seller, r.name) for r in load.sellers.orderBy("id_seller").collect()] == [(1, "São João"), (2, "Sao  Joao"), (3, "Outro")]
+    assert [r.fk_seller for r in load.facts.orderBy("id_list").collect()] == [1, 1, 2, 3]
+    later = spark.createDataFrame([("Phone", "Loja", "sao joão", 1.0, "b.csv", 2)], raw.schema)
+    assert [r.fk_seller for r in ingest(later, location, settings=Settings(any_spelling=True)).facts.collect()] == [1]
+
+
 def test_two_streams_fill_one_star_and_a_replay_adds_nothing(spark, scratch):
     from vitrine.streaming.jobs import ingest_snapshot_stream
     location = StarLocation(root=f"{scratch}/star")

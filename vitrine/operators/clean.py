@@ -104,14 +104,18 @@ def parse_collected_at(conformed: DataFrame, has_created_at: bool = True,
     return conformed.withColumn("created_at_ts", ts)
 
 
-def clean_snapshot(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Conformed snapshot rows with every cleaned field added; nothing is filtered."""
+def clean_snapshot(raw: DataFrame, now: dt.datetime | None = None, day_first: bool = False) -> DataFrame:
+    """Conformed snapshot rows with every cleaned field added; nothing is filtered.
+
+    With ``day_first``, collection times written as ``DD/MM/YYYY HH:MM`` are read too.
+    """
     cols = set(raw.columns)
     df = conform_columns(raw)
     df = clean_prices(df, has_price_num="preco_num" in cols or "price_num" in cols)
     df = clean_ratings(df)
     df = resolve_parties(df, has_supplier="fornecedor" in cols, has_seller="seller" in cols)
-    return parse_collected_at(df, has_created_at="data_coleta" in cols or "created_at" in cols, now=now)
+    return parse_collected_at(df, has_created_at="data_coleta" in cols or "created_at" in cols, now=now,
+                              day_first=day_first)
 
 
 def normalize_observations(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:

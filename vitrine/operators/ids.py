@@ -40,17 +40,3 @@ def assign_ordinals(df: DataFrame, order: list[Column | str], id_col: str,
            .join(F.broadcast(offsets), "__pid", "inner")
            .withColumn(id_col, (F.coalesce(F.col("__off"), F.lit(0)) + pos + F.lit(start)).cast("long")))
     return out.drop(tmp, "__pid", "__off")
-
-
-def renumber(df: DataFrame, counted: DataFrame, number_col: str, id_col: str, start: int = 1, bin_rows: int = 10_000) -> DataFrame:
-    """Add ``id_col`` = start, start+1, ... in the order of ``number_col``, which has gaps but no repeats.
-
-    Rows are ranked within bins of neighbouring numbers, and a small table of counts gives each bin
-    its first id.  ``counted`` has the same numbers as ``df``; it is the cheaper one to count.
-    """
-    bin_of = F.floor(F.col(number_col) / bin_rows)
-    counts = counted.groupBy(bin_of.alias("__bin")).agg(F.count("*").alias("__n"))
-    before = F.sum("__n").over(Window.orderBy("__bin")) - F.col("__n")  # one row for each bin
-    rank = F.row_number().over(Window.partitionBy("__bin").orderBy(number_col))
-    return (df.withColumn("__bin", bin_of).withColumn("__rank", rank).join(counts.select("__bin", before.alias("__before")), "__bin")
-            .withColumn(id_col, (F.col("__before") + F.col("__rank") + F.lit(start - 1)).cast("long")).drop("__bin", "__rank", "__before"))

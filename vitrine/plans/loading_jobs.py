@@ -29,28 +29,19 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offer_snapshots")
 
 
-def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.observations(W.number_batch(W.prepare_batch(_raw(spark, tables_dir))))
-
-
 def upsert_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier rows the snapshots add to the stored dimension."""
-    star = read_star(spark, tables_dir)
-    return W.upsert_suppliers(_observations(spark, tables_dir), star.fornecedores)
+    return W.upsert_suppliers(W.read_batch(_raw(spark, tables_dir)), read_star(spark, tables_dir))
 
 
 def upsert_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller rows the snapshots add to the stored dimension."""
-    star = read_star(spark, tables_dir)
-    obs = _observations(spark, tables_dir)
-    new_sup = W.upsert_suppliers(obs, star.fornecedores)
-    return W.upsert_sellers(obs, star.fornecedores.unionByName(new_sup), star.sellers)
+    return W.upsert_sellers(W.read_batch(_raw(spark, tables_dir)), read_star(spark, tables_dir))
 
 
 def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product rows the snapshots add to the stored dimension."""
-    star = read_star(spark, tables_dir)
-    return W.upsert_products(_observations(spark, tables_dir), star.products)
+    return W.upsert_products(W.read_batch(_raw(spark, tables_dir)), read_star(spark, tables_dir))
 
 
 def _load(spark: SparkSession, tables_dir: str) -> W.Load:

@@ -3,12 +3,9 @@
 A star lives in a *location*: a writable root folder with one dataset per
 table (``<root>/<table>/load=<id>/part-*.parquet``), optionally on top of a
 read-only *seed* folder holding an existing star as ``<table>.parquet`` files.
-Loads only ever append: each load writes its new rows into its own
-``load=<id>`` folder (facts further split by ``created_month``), dimensions
-first, facts last, and never rewrites rows
-that are already stored.  Re-running a load with the same id replaces that
-load's folders, which makes retries idempotent; different loads need
-different ids.
+Each load writes its new rows into its own ``load=<id>`` folder (facts further
+split by ``created_month``), dimensions first, facts last.  Running a load
+again replaces its own facts only; different loads need different ids.
 """
 
 from __future__ import annotations
@@ -80,31 +77,24 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
 
 
-def read_star_tables(spark: SparkSession, location: StarLocation,
-                     exclude_load: str | None = None) -> Star:
-    """Read the four tables with their stored types; nothing is dropped or altered.
-
-    ``exclude_load`` leaves out one load's folders (used by a retried load to
-    see the star as it was before its own first attempt).
-    """
+def read_star_tables(spark: SparkSession, location: StarLocation) -> Star:
+    """Read the four tables with their stored types; nothing is dropped or altered."""
     frames = {}
     for name, schema in SCHEMAS.items():
         parts = []
-        if location.seed and _exists(spark, table_path(location.seed, name)):
+        if location.seed and path_exists(spark, table_path(location.seed, name)):
             parts.append(_conform(spark.read.parquet(table_path(location.seed, name)), schema))
         ds = location.dataset(name)
-        if _exists(spark, ds):
+        if path_exists(spark, ds):
             # with a declared type, an id such as 007 stays text
             appended = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(ds)
-            if exclude_load is not None:
-                appended = appended.filter(F.col("load") != exclude_load)
             parts.append(_conform(appended, schema))
         df = parts[0] if parts else spark.createDataFrame([], schema)
         for p in parts[1:]:
@@ -119,16 +109,19 @@ def read_star(spark: SparkSession, tables_dir: str) -> Star:
                                                 seed=tables_dir))
 
 
-def write_star(delta: Star, location: StarLocation, load_id: str) -> None:
+def write_star(delta: Star, location: StarLocation, load_id: str, new_members: dict[str, int] | None = None) -> None:
     """Append a load's new rows: dimensions first, then facts.
 
-    Each table's rows go to ``<root>/<table>/load=<load_id>``; existing rows are
-    never rewritten, and writing the same ``load_id`` again replaces only that
-    load's own folder.
+    Each table's rows go to ``<root>/<table>/load=<load_id>``.  Other loads' rows are never
+    rewritten, and writing the same ``load_id`` again replaces only that load's own rows.  If the
+    number of ``new_members`` is given for each dimension, these are added to the load's own
+    instead, and only its facts are replaced.
     """
     for name in (*DIMENSIONS, "listings"):
         df = _conform(delta.table(name), SCHEMAS[name])
-        writer = df.write.mode("overwrite")
+        if new_members is not None and not new_members.get(name, 1):
+            continue
+        writer = df.write.mode("overwrite" if new_members is None else "append")
         if name == "listings":
             # facts are laid out by collection month, so reads bounded in time skip other months
             df = df.withColumn("created_month", F.substring(F.col("created_at").cast("string"), 1, 7))
