@@ -12,7 +12,7 @@ from vitrine.operators import warehouse as W
 from vitrine.plans import cleaning_jobs as CJ
 from vitrine.plans import loading_jobs as LJ
 from vitrine.operators.warehouse import ID_COLUMNS, Settings
-from vitrine.plans.load import ingest
+from vitrine.plans.load import compact_star, ingest
 from vitrine.sources.star import DIMENSIONS, SCHEMAS, Star, StarLocation, read_star, read_star_tables
 from vitrine.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def test_cleaning_matches_sql_on_odd_tables(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["upsert_suppliers", "upsert_sellers", "upsert_products", "build_listings",
-                                  "ingest_batch", "ingest_rejects", "ingest_counts"])
+                                  "ingest_batch", "ingest_rejects", "ingest_counts", "correct_older_load", "rebuild_star"])
 def test_loading_matches_sql(spark, sf001, name):
     ok, msg = compare(getattr(LJ, name)(spark, sf001), getattr(LJ, name.upper() + "_SQL"), sf001)
     assert ok, msg
@@ -143,6 +143,20 @@ def test_a_repeated_load_may_grow_and_shrink(spark, scratch):
     assert sorted(r.id_product for r in star.products.collect()) == [1, 2, 3, 4]
 
 
+def test_a_compacted_star_goes_on(spark, scratch):
+    old, new = StarLocation(root=f"{scratch}/old"), StarLocation(root=f"{scratch}/new")
+    for k in range(4):
+        ingest(one_offer(spark, f"Phone {k}").union(one_offer(spark, "Watch", 2)), old, f"load {k}")
+    before = {table: sorted(map(repr, read_star_tables(spark, old).table(table).collect())) for table in SCHEMAS}
+    compact_star(spark, old, new)
+    for place in (old, new):
+        assert {table: sorted(map(repr, read_star_tables(spark, place).table(table).collect())) for table in SCHEMAS} == before
+    assert len(read_star_tables(spark, new).listings.inputFiles()) == 1
+    with pytest.raises(ValueError, match="compacted"):
+        ingest(one_offer(spark, "Phone 1"), new, "load 1")
+    assert [(r.id_list, r.fk_product) for r in ingest(one_offer(spark, "Radio"), new, "load 4").facts.collect()] == [(9, 6)]
+
+
 def test_sellers_of_any_spelling_are_one(spark, scratch):
     # made-up offers
     rows = [("Phone", "Loja", name, 1.0, "a.csv", k) for k, name in enumerate(["São João", "SAO JOAO ", "Sao  Joao", "Outro"], 2)]

@@ -23,7 +23,7 @@ def star_faults(star: Star) -> DataFrame:
     owner = sellers.select(F.col("id_seller").alias("fk_seller"), F.col("fk_fornecedor").alias("owner"))
 
     def unmatched(rows: DataFrame, link: str, table: DataFrame, key: str) -> DataFrame:
-        return rows.join(table.select(F.col(key).alias(link)).distinct(), link, "left_anti")
+        return rows.join(table.select(F.col(key).alias(link)), link, "left_anti")
 
     def repeated(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         several = rows.groupBy(*columns).agg(F.min(key).alias("first"), F.count("*").alias("n")).filter("n > 1")

@@ -80,6 +80,33 @@ def ingest_in_two_batches(spark: SparkSession, tables_dir: str, root: str | None
     return first.unionByName(second)
 
 
+def correct_older_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load two batches, then the first again, now reading day-first times too; return the facts of both.
+
+    The correction replaces the first load's facts; all ids and the second load stay as they are.
+    """
+    location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
+    raw = _raw(spark, tables_dir)
+    first, second = raw.filter(F.col("source_file") < SECOND_BATCH_FROM), raw.filter(~(F.col("source_file") < SECOND_BATCH_FROM))
+    ingest(first, location, "first")
+    later = ingest(second, location, "second").facts
+    return ingest(first, location, "first", W.Settings(day_first=True)).facts.unionByName(later)
+
+
+def rebuild_star(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all snapshots, each line once, into an empty star; return its facts with the names of their members.
+
+    Both date formats are read, and sellers are matched regardless of letter case and accents.
+    """
+    location = StarLocation(root=root or fresh_folder(spark, "rebuilt-star"))
+    ingest(_raw(spark, tables_dir).dropDuplicates(["source_file", "line_no"]), location, settings=W.Settings(day_first=True, any_spelling=True))
+    star = read_star_tables(spark, location)
+    return (star.listings.join(star.products.select(F.col("id_product").alias("fk_product"), F.col("code").alias("product_code")), "fk_product")
+            .join(star.sellers.select(F.col("id_seller").alias("fk_seller"), F.col("name").alias("seller")), "fk_seller")
+            .join(star.fornecedores.select(F.col("id_fornecedor").alias("fk_fornecedor"), F.col("code").alias("supplier_code")), "fk_fornecedor")
+            .select("id_list", "product_code", "supplier_code", "seller", "url", "price", "avaliacao", "frete_price", "prazo_entrega", "created_at"))
+
+
 def cheapest_on_latest_day(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the snapshots, then rank the five cheapest products on their latest day."""
     location = StarLocation(root=root or fresh_folder(spark, "star"), seed=tables_dir)
@@ -147,6 +174,19 @@ BUILD_LISTINGS_SQL = f"WITH {LOAD_CTES_SQL} SELECT * FROM facts"
 INGEST_BATCH_SQL = BUILD_LISTINGS_SQL
 INGEST_IN_TWO_BATCHES_SQL = BUILD_LISTINGS_SQL
 
+_DAY_FIRST_SQL = f"""coalesce({_TS_SQL}, CASE WHEN regexp_full_match(data_coleta, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+  THEN try_strptime(data_coleta, '%d/%m/%Y %H:%M') END)"""
+_FIRST_BATCH_DAY_FIRST = f"CASE WHEN source_file < '{SECOND_BATCH_FROM}' THEN {_DAY_FIRST_SQL} ELSE {_TS_SQL} END AS created_at_ts"
+CORRECT_OLDER_LOAD_SQL = BUILD_LISTINGS_SQL.replace(f"{_TS_SQL} AS created_at_ts", _FIRST_BATCH_DAY_FIRST)
+
+REBUILD_STAR_SQL = f"""WITH {LOAD_CTES_SQL.replace(f"{_TS_SQL} AS created_at_ts", f"{_DAY_FIRST_SQL} AS created_at_ts")
+                              .replace("FROM offer_snapshots WHERE", "FROM (SELECT DISTINCT * FROM offer_snapshots) WHERE")},
+named AS (SELECT *, first_value(seller_key) OVER (PARTITION BY supplier_code, lower(strip_accents(seller_key)) ORDER BY source_file, line_no) AS seller FROM o)
+SELECT row_number() OVER (ORDER BY source_file, line_no) AS id_list, product_code, supplier_code, seller, left(coalesce(url, ''), 500) AS url, price,
+       avaliacao_val AS avaliacao, frete_price_val AS frete_price,
+       CASE WHEN prazo_entrega IS NULL OR {_trim('prazo_entrega')} = '' THEN NULL ELSE left(prazo_entrega, 100) END AS prazo_entrega, created_at_ts AS created_at
+FROM named WHERE NOT overflow"""
+
 _REASON_SQL = f"""CASE WHEN produto IS NULL THEN 'no title' WHEN fornecedor IS NULL THEN 'no supplier'
   WHEN {_OVERFLOW} THEN 'amount overflow' END"""
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.functions.patterns import BRANDS
 from vitrine.operators import arrivals, care
+from vitrine.plans import load
 from vitrine.plans.load import ingest
+from vitrine.plans.loading_jobs import LOAD_CTES_SQL
 from vitrine.session import fresh_folder
 from vitrine.sources.star import StarLocation, read_star, read_star_tables, write_star
 from vitrine.sources.tables import read_table
@@ -60,6 +63,27 @@ def merge_duplicate_sellers(spark: SparkSession, tables_dir: str, out_dir: str |
     return report
 
 
+#: Where the snapshots are cut into loads; the star is compacted before the last.
+LOADS_FROM = [f"snapshots/2026-0{month}-01" for month in range(2, 8)]
+
+
+def compact_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the snapshots month by month, write the star anew to ``out_dir`` before the last load, and go on there.
+
+    Returns all facts of the new star.
+    """
+    location, target = StarLocation(root=fresh_folder(spark, "star"), seed=tables_dir), StarLocation(root=out_dir or fresh_folder(spark, "compact-star"))
+    raw, file = read_table(spark, tables_dir, "offer_snapshots"), F.col("source_file")
+    for start, end in zip(["", *LOADS_FROM], LOADS_FROM):
+        ingest(raw.filter((file >= start) & (file < end)), location, f"before {end[10:]}")
+    load.compact_star(spark, location, target)
+    ingest(raw.filter(file >= LOADS_FROM[-1]), target)
+    return read_star_tables(spark, target).listings
+
+
+COMPACT_STAR_SQL = f"WITH {LOAD_CTES_SQL} SELECT * FROM listings UNION ALL SELECT * FROM facts"
+
+
 def retag_products(spark: SparkSession, tables_dir: str, brands: list[str] = MORE_BRANDS, out_dir: str | None = None) -> DataFrame:
     """Give products of unknown brand their brand and model, write all products to ``out_dir``, and return those changed."""
     updated, changed = care.retag_products(read_star(spark, tables_dir).products, read_table(spark, tables_dir, "offer_snapshots"), brands)

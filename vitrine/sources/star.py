@@ -77,11 +77,20 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    files, jpath = _file_system(spark, path)
+    return files.exists(jpath)
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder; 0 if there is none."""
+    files, jpath = _file_system(spark, path)
+    return files.getContentSummary(jpath).getLength() if files.exists(jpath) else 0
 
 
 def read_star_tables(spark: SparkSession, location: StarLocation) -> Star:
