@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,36 @@ def test_csv_reader_skips_long_lines_and_pads_short_ones(spark, scratch):
     assert rows[5]["produto"] == "d, with comma" and rows[5]["fornecedor"] is None
 
 
+def test_large_csv_files_are_split_with_the_same_rows(spark, scratch):
+    # made-up lines: breaks, quotes and commas within fields, blank, short and long lines
+    kinds = ['plain {k},1.5,X', '"two\nlines {k}",,"a ""b"" c"', "", "short {k}", "long,1,2,3,4", '"{k}\r\n\n, end",7,é\r', '"""",x,', " , , "]
+    body = "\n".join(kinds[k % len(kinds)].format(k=k) for k in range(700))
+    long = '\n"' + "a line\n" * 400 + '",3,over several blocks\nlast,4,'
+    put(f"{scratch}/s/a.csv", b"\xef\xbb\xbf" + ("\n\nproduto,preco_num,fornecedor\n" + body + long).encode())
+    put(f"{scratch}/s/b.csv", ("fornecedor,produto\n" + "X,Phone\n" * 500).encode())
+    put(f"{scratch}/s/c.csv", b"produto\n" + b"good\n" * 500 + b"\xff\n")
+    put(f"{scratch}/s/small.csv", b"produto\none\n")
+    whole = S.read_snapshot_csv(spark, scratch, "*.csv").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        split = S.read_snapshot_csv(spark, scratch, "*.csv", large=100)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, whole))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.source_file for r in whole} == {"s/a.csv", "s/b.csv", "s/small.csv"} and len(whole) > 1000
+
+
+def test_workbooks_are_read_row_by_row():
+    rows = [[f"text {k}", float(k), None, k % 2 == 0] for k in range(30_000)]
+    data = filecodecs.encode_workbook(["a", "b", "c", "d"], rows)
+    tracemalloc.start()
+    header, records = filecodecs.workbook_table(data)
+    assert header == ["a", "b", "c", "d"] and sum(values == row for (_, values), row in zip(records, rows, strict=True)) == len(rows)
+    assert tracemalloc.get_traced_memory()[1] < 3 << 20
+    tracemalloc.stop()
+
+
 def test_workbook_round_trip(spark, scratch):
     header = ["produto", "link", "preco_num"]
     rows = [["Phone ç", "https://x", 10.5], [None, "", 3.0], ["  pad ", None, None]]
