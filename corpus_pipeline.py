@@ -36,10 +36,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn texts into token ids; ``decodes`` tells whether these give the text back."""
+    """Turn texts into token ids; ``decodes`` tells whether these give the text back.
+
+    Stored rows have no order, so each gets its place in the mix, ``mix_order``, which follows from
+    the documents' ids and sources.
+    """
+    docs = materialize(mixing.mix_sources(docs), "mixed")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return jobs.encoded_documents(docs).select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+        "doc_id", "lang", "source", "mix_order", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == text).alias("decodes"))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.kept_rows import first_of_group, keep_rows, text_keys
 from vitrine.session import materialize
 
 #: Runs of these characters count as one space when texts are compared.
@@ -80,6 +81,13 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies: of equal texts, the row with the smallest id stays."""
-    kept = find_exact_copies(docs, id_col, text_col).filter("kept").select(id_col)
-    return docs.join(kept, id_col, "left_semi").select(docs.columns)
+    """The documents without exact copies: of equal texts, one row with the smallest id stays.
+
+    A row without an id stays only if no equal text has one.  So every text stays exactly once,
+    also where ids are missing or repeated.
+    """
+    salt, text = verified_salt(docs, text_col), F.col(text_col)
+    recipe = F.transform(chunks_of(normalised(text)), lambda c: identifier(c, salt))
+    recipes = docs.select(F.col(id_col).alias("id"), recipe.alias("recipe"), *(key.alias(name) for name, key in text_keys(text).items()))
+    kept = recipes.groupBy("recipe").agg(first_of_group().alias("first")).select("first.*")
+    return keep_rows(docs, kept, id_col, text_col)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.llm.kept_rows import first_of_group, keep_rows, text_keys
 from vitrine.llm.sorted_rows import whole_groups
 from vitrine.session import materialize
 
@@ -68,16 +69,18 @@ def _bit_counts(digests: list[bytes]) -> np.ndarray:
     return (np.bincount(values.ravel(), minlength=2048).reshape(8, 256) @ _BITS_OF_BYTES).ravel()
 
 
-def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3) -> DataFrame:
-    """``id`` and the fingerprint of each row's whole text, as a signed long in ``bits``."""
+def add_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, keys: dict[str, Column] | None = None) -> DataFrame:
+    """``id``, any further whole-number ``keys``, and the fingerprint of each row's whole text, as a signed long in ``bits``."""
+    keys = keys or {}
+    names = ["id", *keys]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"id": batch["id"], "bits": found})
+            yield batch[names].assign(bits=found)
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, "id long, bits long")
+    return docs.select(F.col(id_col).cast("long").alias("id"), *(key.alias(name) for name, key in keys.items()), F.col(text_col).alias("text")).mapInPandas(
+        run, ", ".join(f"{name} long" for name in (*names, "bits")))
 
 
 def _tries(bits: Column, distance: int) -> tuple[Column, int]:
@@ -219,7 +222,13 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents with one row of each group of near duplicates: the one with the smallest id."""
-    groups = find_near_duplicates(docs, id_col, text_col, shingle, distance)
-    first = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(first, id_col, "left_semi").select(docs.columns)
+    """The documents with one row of each group of near duplicates: one with the smallest id.
+
+    Groups go by fingerprints alone, so rows without an id, or with that of another row, are
+    treated like all others; a row without an id stays only if none of its group has one.
+    """
+    prints = materialize(add_fingerprints(docs, id_col, text_col, shingle, text_keys(F.col(text_col))), "fingerprints")
+    groups = connected_components(near_links(prints.select("bits", F.col("bits").alias("id")).distinct(), distance))
+    group = F.coalesce("component", "bits").alias("group")
+    kept = prints.join(groups, prints["bits"] == groups["node"], "left").groupBy(group).agg(first_of_group().alias("first")).select("first.*")
+    return keep_rows(docs, kept, id_col, text_col)
