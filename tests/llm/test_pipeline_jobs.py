@@ -13,6 +13,6 @@ def test_every_document_has_a_row(spark, odd, job):
     assert getattr(jobs, job)(spark, odd).count() == read_table(spark, odd, "documents").count()
 
 
-@pytest.mark.parametrize("job", ["repeated_passages", "similar_vectors", "page_languages"])
+@pytest.mark.parametrize("job", ["repeated_passages", "similar_vectors", "page_languages", "page_main_texts"])
 def test_odd_tables_are_read(spark, odd, job):
     getattr(jobs, job)(spark, odd).collect()
