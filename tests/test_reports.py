@@ -18,7 +18,8 @@ WITH_SQL = ["canonicalize_stores", "coerce_measures", "keep_stores", "add_total_
             "price_rating_points", "price_rating_fit", "total_price_share", "daily_pct_change", "product_coverage",
             "product_timelines", "cheapest_products", "best_rated_products", "most_observed_products",
             "most_observed_trend", "product_catalog", "best_covered_products", "best_covered_timelines",
-            "store_price_gap", "price_history_gaps", "best_current_offers", "price_change_history", "delivery_comparison"]
+            "store_price_gap", "price_history_gaps", "best_current_offers", "price_change_history", "delivery_comparison",
+            "seller_undercuts", "suspect_prices", "matched_price_index"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

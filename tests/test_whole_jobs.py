@@ -82,3 +82,36 @@ def test_hot_product_is_grouped_before_its_join(spark, tables):
     plan = R.cheapest_products(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     products = next(line for line in plan.splitlines() if "Join" in line and "fk_product" in line)
     assert plan.index("Aggregate [fk_product") > plan.index(products)  # plans are printed from the top: the grouping is below
+
+
+def test_health_of_extraction_and_stale_links(spark, tables):
+    health = {(r.site, r.date.day, r.outcome): (r.n_pages, r.share, r.n_rated) for r in X.extraction_health(spark, tables).collect()}
+    assert health == {("kabum", 3, 'sel:[class*="price"]'): (1, 0.5, 0), ("kabum", 3, "failed"): (1, 0.5, 0), ("magalu", 4, "no price"): (1, 1.0, 0)}
+    at = dt.datetime(2026, 2, 3, 4, 5, 6)
+    magalu = (1, "Phone B", MAGALU, "link_magalu", 1, at + dt.timedelta(days=1), None)
+    assert [tuple(r) for r in X.stale_watchlist_links(spark, tables).collect()] == [magalu]
+    assert [tuple(r) for r in X.stale_watchlist_links(spark, tables, last=1).orderBy("seq").collect()] == [
+        (0, "Phone A", KABUM, "link_kabum", 2, at, at), magalu]
+
+
+def test_alerts_compare_offers_with_targets(spark):
+    from vitrine.functions.values import product_code_of
+    from vitrine.operators.pricing import watchlist_alerts
+    notes = [("Phone A", "buy if < R$ 1.044,62 or 5,00"), (" phone  a", "buy if < R$ 1.044,62"), ("Phone A", "< 900"), ("Phone B", "a <b> 7"), ("Phone C", "12,50"),
+             (None, "< 1"), (" ", "< 1"), ("Phone D", "<" + "9" * 20)]
+    watchlist = spark.createDataFrame(notes, "produto string, notas string")
+    titles = spark.createDataFrame([("Phone A", 2, "1000.00"), ("Phone A", 1, "1000.00"), ("Phone C", 3, "1.00")], "title string, id_product long, price string")
+    offers = titles.selectExpr("*", "cast(price as decimal(13,2)) total_price", "date'2026-01-02' date", "concat('s', id_product) fornecedor", "'x' seller", "'u' url")
+    offers = offers.withColumn("product_code", product_code_of("title"))
+    found = sorted((r.target_price, r.reached, r.total_price, r.fornecedor) for r in watchlist_alerts(watchlist, offers).collect())
+    assert found == [(Decimal("7.00"), False, None, None), (Decimal("900.00"), False, Decimal("1000.00"), "s1"), (Decimal("1044.62"), True, Decimal("1000.00"), "s1")]
+
+
+def test_three_stores_are_followed_by_parameters(spark, scratch):
+    # made-up pages of a third shop and of a followed one
+    at = dt.datetime(2026, 2, 3, 4, 5, 6)
+    pages = [(1, "https://shop.example/1", '<span class="finalPrice">R$ 10,00</span>', at, 1.0, None), (2, "https://shop.example/2", '<span class="finalPrice">R$ 30,00</span>', at, 1.0, None),
+             (3, KABUM, '<b class="price">R$ 5,00</b>', at, 1.0, None), (4, "https://other.example/1", '<b class="price">R$ 5,00</b>', at, 1.0, None)]
+    spark.createDataFrame(pages + pages[:1], "fetch_id long, url string, html string, fetched_at timestamp_ntz, duration_s double, error string").write.parquet(
+        f"{scratch}/page_fetches.parquet")
+    assert sorted((r.fornecedor, r.n_pages, r.price_mean) for r in X.three_store_trend(spark, scratch).collect()) == [("KaBuM!", 1, 5.0), ("Outra Loja", 2, 20.0)]

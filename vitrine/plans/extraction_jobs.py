@@ -7,7 +7,7 @@ join, so page HTML never crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.stores import STORES, Store
@@ -156,3 +156,31 @@ def three_store_trend(spark: SparkSession, tables_dir: str, stores: tuple[Store,
     prices = X.page_fields(pages, stores).select("fetch_id", store, F.to_date("fetched_at").alias("date"), "preco_num").distinct()
     return (prices.filter(F.col("fornecedor").isin([s.name for s in stores])).groupBy("fornecedor", "date")
             .agg(F.count("*").alias("n_pages"), F.avg("preco_num").alias("price_mean")))
+
+
+def _judged_fetches(pages: DataFrame) -> DataFrame:
+    """Each stored fetch once, with the ``source`` of its price; a failed fetch has none."""
+    fields = X.page_fields(pages).select("fetch_id", "url", "site", "fetched_at", "error", "avaliacao",
+                                         F.when(F.col("error").isNull(), F.col("source")).alias("source"))
+    return fields.dropDuplicates(["fetch_id"])
+
+
+def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source gave the prices of each store's pages by day, and how many pages failed or gave none."""
+    outcome = F.when(F.col("error").isNotNull(), "failed").otherwise(F.coalesce("source", F.lit("no price"))).alias("outcome")
+    counts = _judged_fetches(_pages(spark, tables_dir)).groupBy("site", F.to_date("fetched_at").alias("date"), outcome).agg(
+        F.count("*").alias("n_pages"), F.count_if(F.col("error").isNull() & (F.col("avaliacao") != "")).alias("n_rated"))
+    share = F.col("n_pages") / F.sum("n_pages").over(Window.partitionBy("site", "date"))  # a row for each outcome
+    return counts.select("site", "date", "outcome", "n_pages", share.alias("share"), "n_rated")
+
+
+def stale_watchlist_links(spark: SparkSession, tables_dir: str, last: int = 3) -> DataFrame:
+    """Watchlist links none of whose ``last`` stored fetches gave a price."""
+    priced = F.col("source").isNotNull()
+    fetches = _judged_fetches(_pages(spark, tables_dir)).select("url", "fetch_id", "fetched_at", priced.alias("priced"))
+    latest = F.row_number().over(Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))) <= last
+    urls = fetches.withColumn("latest", latest).groupBy("url").agg(
+        F.count("*").alias("n_fetches"), F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(F.col("priced"), F.col("fetched_at"))).alias("last_priced_at"), F.bool_or(F.col("latest") & F.col("priced")).alias("works"))
+    return unpivot_links(spark, tables_dir).join(urls.filter("not works"), "url").select(
+        "seq", "produto", "url", "fonte_coluna", "n_fetches", "last_fetched_at", "last_priced_at")

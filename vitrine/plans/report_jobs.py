@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import history as H
+from vitrine.operators import pricing as P
 from vitrine.operators import reports as R
 from vitrine.operators import view as V
 from vitrine.session import fresh_folder, materialize
 from vitrine.sources.rankings import write_rankings as write_ranking_files
 from vitrine.sources.star import read_star as _read_star
+from vitrine.sources.tables import read_table
 
 # DuckDB: Unicode white space as Spark's (?U)\s sees it.
 _WS = r"[\s\x{0B}\x{85}\p{Z}]"
@@ -477,3 +479,48 @@ def product_reports(spark: SparkSession, tables_dir: str, like: str | None = Non
     out.repartition("slug").write.mode("overwrite").partitionBy("slug").parquet(f"{folder}/timelines")
     R.best_covered_timelines(days, 5, min_days).write.mode("overwrite").parquet(f"{folder}/top5")
     return out
+
+
+def seller_undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers that asked less than the store's own offer, by product and day."""
+    return P.seller_undercuts(_view(spark, tables_dir))
+
+
+SELLER_UNDERCUTS_SQL = _with_view(f""", o AS (SELECT id_product, fornecedor, date, id_seller, seller, min(price) AS seller_price,
+    ({STORE_NAME_SQL.replace("(name", "(seller")}) = fornecedor AS own
+  FROM v WHERE price > 0 AND date IS NOT NULL GROUP BY ALL),
+s AS (SELECT id_product, fornecedor, date, min(seller_price) AS store_price FROM o WHERE own GROUP BY ALL)
+SELECT id_product, fornecedor, date, id_seller, seller, seller_price, store_price, store_price - seller_price AS undercut
+FROM o JOIN s USING (id_product, fornecedor, date) WHERE NOT own AND seller_price < store_price""")
+
+
+def suspect_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Facts priced implausibly low for their product; the report view without them is written to ``out_dir``."""
+    judged = P.judge_prices(_view(spark, tables_dir))
+    judged.filter("not suspect").drop("suspect", "usual_price").write.mode("overwrite").parquet(out_dir or fresh_folder(spark, "plausible-view"))
+    return judged.filter("suspect").select("id_list", "id_product", "fornecedor", "date", "price", "usual_price")
+
+
+SUSPECT_PRICES_SQL = _with_view(""", u AS (SELECT id_product, median(CAST(price * 100 AS BIGINT)) AS usual FROM v WHERE price > 0 GROUP BY 1)
+SELECT id_list, id_product, fornecedor, date, price, usual / 100 AS usual_price
+FROM v LEFT JOIN u USING (id_product) WHERE price <= 0 OR 2 * CAST(price * 100 AS BIGINT) < usual""")
+
+
+def matched_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's price level by month over the same products."""
+    return P.matched_price_index(_view(spark, tables_dir))
+
+
+MATCHED_PRICE_INDEX_SQL = _with_view(""", p AS (SELECT fornecedor, CAST(date_trunc('month', date) AS DATE) AS month, id_product, avg(CAST(price AS DOUBLE)) AS price
+    FROM v WHERE price > 0 AND date IS NOT NULL GROUP BY ALL),
+m AS (SELECT fornecedor, month, lag(month) OVER (PARTITION BY fornecedor ORDER BY month) AS before FROM (SELECT DISTINCT fornecedor, month FROM p)),
+g AS (SELECT p.fornecedor, p.month, count(*) AS n, avg(ln(p.price / q.price)) AS growth FROM p JOIN m ON p.fornecedor = m.fornecedor AND p.month = m.month
+    JOIN p q ON q.fornecedor = p.fornecedor AND q.month = m.before AND q.id_product = p.id_product GROUP BY ALL)
+SELECT m.fornecedor, m.month, coalesce(n, 0) AS n_products, exp(growth) AS price_ratio,
+  100 * exp(sum(coalesce(growth, 0)) OVER (PARTITION BY m.fornecedor ORDER BY m.month)) AS price_index
+FROM m LEFT JOIN g ON m.fornecedor = g.fornecedor AND m.month = g.month""")
+
+
+def watchlist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each followed product with a target price costs now, and whether that meets the target."""
+    return P.watchlist_alerts(read_table(spark, tables_dir, "watchlist"), best_current_offers(spark, tables_dir))
