@@ -111,3 +111,15 @@ def test_schema_violations_and_canonical_json():
     assert violations({"a": [1, 3], "b": 1, "c": 0}, schema) == ["$.a[1]: not an allowed value", "$.b: not of type boolean", "$.c: unknown"]
     assert violations(True, {"type": "integer"}) and not violations(None, {"type": "null"})
     assert canonical_json({"b": [2.0, 0.5], "a": {"y": None, "x": True}}) == '{"a":{"x":true,"y":null},"b":[2,0.5]}'
+
+
+def test_odd_arguments_leave_the_other_calls_alone(spark):
+    # made-up calls, some of them odd on purpose
+    odd = ['{"q": "x", "n": 1e999}', '{"q": "\\ud800", "n": 5.0}', "[" * 3000 + "]" * 3000, '{"q": "x", "n": ' + "9" * 5000 + "}", '{"\\ud800": 1, "q": "x"}', "NaN"]
+    messages = [(1, k, "assistant", json.dumps({"tool_calls": [call(f"c{k}", arguments)]})) for k, arguments in enumerate(odd)]
+    messages += [(1, k, "tool", json.dumps({"tool_call_id": f"c{k}", "content": arguments})) for k, arguments in enumerate(odd)]
+    found = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string"), SCHEMAS).collect()}
+    assert {k: r.errors for k, r in found.items()} == {
+        "c0": ["$.n: not of type integer"], "c1": [], "c2": ["$: not of type object"], "c3": ["$: not of type object"], "c4": [], "c5": ["$: not of type object"]}
+    assert found["c1"].record == '{"arguments":{"n":5,"q":"\ufffd"},"id":"c1","name":"find","result":{"n":5,"q":"\ufffd"}}'
+    assert violations(None, {"type": ["object", "null"]}) == [] and violations(1, {"type": ["object", "null"]}) == ["$: not of type object or null"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from math import isfinite
 from typing import Any
 
 import pandas as pd
@@ -26,8 +27,12 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
 
 
 def canonical_json(value: Any) -> str:
-    """JSON with sorted keys, no spaces, and whole numbers without a fraction."""
-    return json.dumps(_whole(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys, no spaces, and whole numbers without a fraction; halves of surrogate pairs become U+FFFD."""
+    return _valid(json.dumps(_whole(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _valid(text: str) -> str:
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _whole(value: Any) -> Any:
@@ -41,12 +46,13 @@ def _whole(value: Any) -> Any:
 def violations(value: Any, schema: dict, path: str = "$") -> list[str]:
     """Where a value breaks a JSON schema.
 
-    Knows type, enum, minimum, maximum, properties, required, additionalProperties (true or
+    Knows type (one or several), enum, minimum, maximum, properties, required, additionalProperties (true or
     false) and items.
     """
-    wanted = schema.get("type")
-    if wanted and (not isinstance(value, _TYPES[wanted]) or isinstance(value, bool) and wanted != "boolean"):
-        return [f"{path}: not of type {wanted}"]
+    wanted = schema.get("type") or []
+    wanted = [wanted] if isinstance(wanted, str) else wanted
+    if wanted and not any(_is_a(value, name) for name in wanted):
+        return [f"{path}: not of type {' or '.join(wanted)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{path}: not an allowed value")
@@ -65,16 +71,40 @@ def violations(value: Any, schema: dict, path: str = "$") -> list[str]:
     return found
 
 
+def _is_a(value: Any, name: str) -> bool:
+    if isinstance(value, bool):
+        return name == "boolean"
+    if name == "integer" and isinstance(value, float):
+        return value.is_integer()  # 5.0 is a whole number
+    return isinstance(value, _TYPES.get(name, object))
+
+
+def _number(text: str) -> float | str:
+    return float(text) if isfinite(float(text)) else text
+
+
 def _read(text: str | None) -> Any:
-    """A JSON value; text that isn't JSON stands for itself."""
+    """A JSON value; text that isn't JSON stands for itself, and so does a number too large for a double."""
     if text is None:
         return None
     try:
-        return json.loads(text, parse_constant=str)
+        return json.loads(text, parse_constant=str, parse_float=_number)
     except (ValueError, RecursionError):
         return text
 
 
+def _checked(call_id: str, name: str, arguments: str | None, content: str | None, schema: dict | None) -> tuple[list[str], str]:
+    """What is wrong with a call's arguments, and its record; values nested too deeply to be walked through stand as text."""
+    def parts(value: Any, result: Any) -> tuple[list[str], str]:
+        errors = ["unknown tool"] if schema is None else [_valid(e) for e in violations(value, schema)]
+        return errors, canonical_json({"arguments": value, "id": call_id, "name": name, "result": result})
+
+    try:
+        return parts(_read(arguments), _read(content))
+    except RecursionError:
+        return parts(arguments, content)
+
+
 def calls_in(messages: DataFrame) -> DataFrame:
     """One row for each call identifier of a conversation: its first call, and how often it occurs."""
     place = F.posexplode(F.from_json("text", _CALLS)["tool_calls"])
@@ -135,11 +165,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     @F.pandas_udf("struct<errors:array<string>,record:string>")
     def check(rows: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in rows:
-            out = []
-            for call_id, name, arguments, content in zip(*batch, strict=True):
-                value, schema = _read(arguments), schemas.get(name)
-                errors = ["unknown tool"] if schema is None else violations(value, schema)
-                out.append((errors, canonical_json({"arguments": value, "id": call_id, "name": name, "result": _read(content)})))
+            out = [_checked(*row, schemas.get(row[1])) for row in zip(*batch, strict=True)]
             yield pd.DataFrame(out, columns=["errors", "record"])
 
     status = F.when(F.col("times").isNull(), "stray").when(F.col("result_turn").isNull(), "unanswered").otherwise("answered")
