@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from vitrine.functions.html_select import json_values, read_page
+from vitrine.functions.html_select import read_page
 from vitrine.functions.stores import KABUM as KABUM_STORE
 from vitrine.operators import extract as X
 
