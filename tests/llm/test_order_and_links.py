@@ -42,6 +42,20 @@ def test_mix_keeps_all_rows_and_follows_the_weights(spark):
     assert ordered.columns == docs.columns and [r.source for r in ordered.collect()] == [r.source for r in found]
 
 
+def test_every_source_keeps_its_weight_however_many_there_are(spark):
+    sizes = {f"s{k:03}": 40 * (1 + k % 9) ** 2 for k in range(150)}
+    rows = [(k, name, "kept") for k, name in enumerate(name for name, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mix_sources(docs, block_rows=4, scheduled=10).orderBy("mix_order").collect()
+    assert sorted((r.doc_id, r.source, r.text) for r in found) == rows and len({r.mix_order for r in found}) == len(rows)
+    assert len({r.mix_source for r in found}) == 11
+    done, total = dict.fromkeys(sizes, 0), sum(n ** 0.5 for n in sizes.values())
+    for n, r in enumerate(found[:4000], 1):  # no source has run out yet
+        done[r.source] += 1
+        if n % 500 == 0:
+            assert all(abs(done[name] - n * size ** 0.5 / total) < 10 for name, size in sizes.items())
+
+
 def test_mix_of_nothing_and_of_repeated_rows(spark):
     schema = "doc_id long, source string"
     assert mix_sources(spark.createDataFrame([], schema)).collect() == []

@@ -25,7 +25,9 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, vocabulary, sf0001):
     texts = ODD + [r.text for r in read_table(spark, sf0001, "documents").select("text").collect()]
     docs = spark.createDataFrame([(k, t, "kept") for k, t in enumerate(texts)], "doc_id long, text string, decoded string")
     found = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocabulary), vocabulary, bytes_col="again").collect()
-    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.PRE_TOKEN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    with open(f"{os.environ['TOKENIZER_DIR']}/README.md") as file:
+        pattern = re.search(r'PATTERN = r"""(.*?)"""', file.read())[1]
+    plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     assert len(found) == len(texts)
     for r in found:
         assert r.token_ids == plain.encode_ordinary(r.text or "") and bytes(r.again) == (r.text or "").encode() and r.decoded == "kept"
@@ -116,3 +118,10 @@ def test_language_of_pages_follows_all_evidence(spark, sf001):
 
 def test_visible_text_leaves_out_code_and_comments():
     assert languages.visible_text("<p>a&amp;b<!-- <p>no --><style>p{}</style><SCRIPT>var t='</p>'</SCRIPT> c").split() == ["a&b", "c"]
+
+
+def test_visible_text_of_pages_that_leave_much_open():
+    # each would take minutes if every opening were searched to the end of the page
+    for mark in ("<script>", "<!--", "<style>", "<"):
+        assert languages.visible_text("a" + mark * 300_000).startswith("a")
+    assert languages.visible_text("a<script>b</script>c<script>d<!-- e > f").split() == ["a", "c", "d", "f"]

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 A text is split into pre-tokens, and each is looked up in two tiers.  A minimal perfect
-hash finds those that are in the vocabulary as a whole.  The others start as single
+hash gives the ids of those that are in the vocabulary as a whole.  The others start as single
 bytes in a linked list; a heap yields the neighbours with the lowest rank, which are
 merged until no neighbours form a token.
 """
@@ -88,15 +88,15 @@ class Vocabulary:
         self.token = {rank: token for token, rank in ranks.items()}
         keys = list(ranks)
         self.hash = PerfectHash(keys)
-        self.at = [b""] * len(keys)
-        for place, key in zip(self.hash.places(keys).tolist(), keys, strict=True):
-            self.at[place] = key
+        self.at = [(b"", 0)] * len(keys)  # the token of each place, and its id
+        for place, entry in zip(self.hash.places(keys).tolist(), ranks.items(), strict=True):
+            self.at[place] = entry
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each pre-token."""
         data = [p.encode("utf-8", "replace") for p in pieces]
-        return [[self.ranks[d]] if self.at[k] == d else self.merge(d)
-                for d, k in zip(data, self.hash.places(data).tolist(), strict=True)]
+        found = map(self.at.__getitem__, self.hash.places(data).tolist())
+        return [[rank] if token == d else self.merge(d) for d, (token, rank) in zip(data, found, strict=True)]
 
     def merge(self, data: bytes) -> list[int]:
         """The ids of bytes after merging neighbours, lowest rank first and leftmost among equals."""

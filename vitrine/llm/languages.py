@@ -28,12 +28,27 @@ from vitrine.session import materialize
 #: Character triples are hashed into so many cells, which bounds the size of a language's model.
 CELLS = 1 << 16
 _PIECE = 1 << 20  # bytes of text counted at once
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>")
+_TAG = re.compile(r"(?i)<(!--|(?:script|style)\b)?[^>]*>")
+_ENDS = {"!--": re.compile("-->"), "script": re.compile(r"(?i)</script\s*>"), "style": re.compile(r"(?i)</style\s*>")}
 
 
 def visible_text(html: str | None) -> str:
-    """The text of a page without markup, scripts, styles and comments."""
-    return unescape(_HIDDEN.sub(" ", html or ""))
+    """The text of a page without markup, scripts, styles and comments.
+
+    Comments, scripts and styles that never end hide no more than their first tag.  The time grows
+    with the page's length, whatever is left open.
+    """
+    html = html or ""
+    kept, at, unclosed, last = [], 0, set(), html.rfind(">") + 1
+    while tag := _TAG.search(html, at, last):
+        kept.append(html[at:tag.start()])
+        at, kind = tag.end(), (tag[1] or "").lower()
+        if kind and kind not in unclosed:
+            if end := _ENDS[kind].search(html, tag.end(1)):
+                at = end.end()
+            else:
+                unclosed.add(kind)
+    return unescape(" ".join([*kept, html[at:]]))
 
 
 def triples(text: str | None) -> Iterator[np.ndarray]:
@@ -124,7 +139,7 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], id_col: s
             ("lang", "string"), ("probability", "double"), ("text_lang", "string"), ("declared", "string"))))
     names = F.array(*map(F.lit, langs))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"(?is)<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"(?is)<html\b[^<>]*?\slang\s*=\s*[\"']?([A-Za-z]+)", 1))
     rows = _weigh_text(pages.select(F.col(id_col).alias("id"), host.alias("host"), declared.alias("declared"),
                                     F.col(html_col).alias("html")), model, "html", trust).drop("html")
     rows = materialize(rows.withColumn("suffix", F.substring_index("host", ".", -1))

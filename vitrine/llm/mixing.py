@@ -17,8 +17,11 @@ import heapq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 #: All sources without a weight of their own share this name.
 OTHERS = ""
+_BIN_ROWS = 4000
 
 
 def schedule(weights: dict[str, int]) -> list[str]:
@@ -63,41 +66,57 @@ def _stretches(blocks: dict[str, int], weights: dict[str, int]) -> list[tuple]:
     return found
 
 
-def balanced_weights(counts: dict[str, int], power: float = 0.5, total: int = 1000) -> dict[str, int]:
-    """Weights in proportion to a power of each source's size: below 1 it favours small sources."""
-    scale = total / sum(n ** power for n in counts.values()) if counts else 0
-    return {source: max(1, round(n ** power * scale)) for source, n in counts.items()}
+def balanced_weights(shares: dict[str, float], total: int = 1000) -> dict[str, int]:
+    """Whole weights in proportion to the shares, at least 1 each."""
+    scale = total / sum(shares.values()) if shares else 0
+    return {source: max(1, round(share * scale)) for source, share in shares.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, id_col: str = "doc_id",
-                source_col: str = "source", block_rows: int = 32, largest: int = 200, seed: int = 0) -> DataFrame:
+                source_col: str = "source", block_rows: int = 32, scheduled: int = 200, seed: int = 0) -> DataFrame:
     """Add to each row its place in a mix that follows the target weights.
 
     ``weights`` gives whole numbers for named sources; all other sources count as one,
-    with the weight of ``OTHERS`` (1 if not given).  Without ``weights``, the ``largest``
-    sources and the rest as one get ``balanced_weights``.
+    with the weight of ``OTHERS`` (1 if not given).  Without ``weights``, every source weighs the
+    square root of its size, which favours small ones.  The driver schedules the largest
+    ``scheduled`` sources, and all smaller ones together as ``OTHERS``; within these, Spark puts
+    the blocks in order of their turns, so that each source still gets its own weight.
 
-    Adds ``mix_source`` (the weighted source), ``mix_slot`` (the block's slot, from 0) and
+    Adds ``mix_source`` (the scheduled source), ``mix_slot`` (the block's slot, from 0) and
     ``mix_order`` (by which to sort the rows).  All rows are kept: when a source runs out,
     the others go on in proportion to their weights.  Within a source, rows come in an
     order shuffled by ``seed``.
 
-    Rows with a NULL source count among ``OTHERS``.  NULL and repeated ids are fine; rows
+    Rows with a NULL source count as a source named ``OTHERS``.  NULL and repeated ids are fine; rows
     with equal ids just stand near each other.  Existing columns of the three names
     are replaced.  An empty table gives an empty result.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(OTHERS))
-    sizes = docs.groupBy(source.alias("source")).count()
+    each = docs.groupBy(source.alias("_mix_own")).agg(F.count("*").alias("_mix_size"))
+    many = False
     if weights is None:
-        named = [r["source"] for r in sizes.orderBy(F.desc("count"), "source").limit(largest).collect()]
+        named = [r["_mix_own"] for r in each.orderBy(F.desc("_mix_size"), "_mix_own").limit(scheduled + 1).collect()]
+        many, named = len(named) > scheduled, named[:scheduled]
     else:
         named = list(weights)
-    source = F.when(source.isin(named), source).otherwise(F.lit(OTHERS))
-    sizes = {r["source"]: r["count"] for r in docs.groupBy(source.alias("source")).count().collect()}
-    weights = balanced_weights(sizes) if weights is None else {OTHERS: 1, **weights}
+
+    def scheduled_as(name: Column) -> Column:
+        return F.when(name.isin(named), name).otherwise(F.lit(OTHERS))
+
+    totals = each.groupBy(scheduled_as(F.col("_mix_own")).alias("source")).agg(
+        F.sum("_mix_size").alias("rows"), F.sum(F.sqrt("_mix_size")).alias("share")).collect()  # a row for each scheduled source
+    sizes, shares = {r["source"]: r["rows"] for r in totals}, {r["source"]: r["share"] for r in totals}
+    weights = balanced_weights(shares) if weights is None else {OTHERS: 1, **weights}
     stretches = _stretches({s: -(-n // block_rows) for s, n in sizes.items()}, weights)
 
-    numbered = _number_rows(docs.withColumn("mix_source", source), id_col, sum(sizes.values()), seed)
+    rows = docs.withColumn("mix_source", scheduled_as(source))
+    if many:
+        small = _by_turns(rows.filter(F.col("mix_source") == OTHERS).withColumn("_mix_own", source), each,
+                          id_col, sizes[OTHERS], shares[OTHERS], block_rows, seed)
+        rows = rows.filter(F.col("mix_source") != OTHERS)
+    numbered = _shuffled(rows, "mix_source", id_col, sum(sizes.values()), seed)
+    if many:
+        numbered = numbered.unionByName(small.select(numbered.columns))
     block = F.floor(F.col("_mix_row") / block_rows)
     plan = docs.sparkSession.createDataFrame(
         stretches, "mix_source string, first long, last long, start long, period long, slots array<long>")
@@ -113,20 +132,40 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, id_col:
                     "mix_source", "mix_slot", "mix_order"))
 
 
-def _number_rows(docs: DataFrame, id_col: str, rows: int, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in shuffled order, in ``_mix_row``.
+def _shuffled(docs: DataFrame, key: str, id_col: str, rows: int, seed: int) -> DataFrame:
+    """Number each source's rows from 0 in shuffled order, in ``_mix_row``; hashes deal them into bins."""
+    binned = docs.withColumn("_mix_draw", F.xxhash64(F.lit(seed), id_col)).withColumn(
+        "_mix_bin", F.pmod("_mix_draw", F.lit(rows // _BIN_ROWS + 1)))
+    return _number_rows(binned, key, ["_mix_draw", id_col]).drop("_mix_draw")
+
+
+def _by_turns(docs: DataFrame, sizes: DataFrame, id_col: str, rows: int, share: float, block_rows: int, seed: int) -> DataFrame:
+    """Number the rows of many small sources from 0, in ``_mix_row``, so that each source keeps to its weight.
+
+    A source of weight ``w`` has its blocks' turns ``1 / w`` apart.  The first one comes after a part of
+    that time which depends on the source's name, so that sources of equal size don't come all at once.
+    """
+    # stored, as rows with equal ids may be numbered differently when a lost task is repeated
+    own = materialize(_shuffled(docs, "_mix_own", id_col, rows, seed), "small-sources").withColumnRenamed("_mix_row", "_mix_nth")
+    start = F.pmod(F.xxhash64(F.lit(seed), "_mix_own"), F.lit(1 << 20)) / (1 << 20)
+    turns = own.join(sizes, "_mix_own").withColumn(
+        "_mix_turn", (F.floor(F.col("_mix_nth") / block_rows) + start) / F.sqrt("_mix_size"))
+    binned = turns.withColumn("_mix_bin", F.floor(F.col("_mix_turn") * (share * block_rows / _BIN_ROWS)))
+    return _number_rows(binned, "mix_source", ["_mix_turn", "_mix_own", "_mix_nth"])
+
+
+def _number_rows(binned: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Number each key's rows from 0 by ``_mix_bin``, then by ``order``, in ``_mix_row``.
 
-    Rows are dealt by hash into bins of about 4,000, so a source of any size is numbered in
-    many tasks; a bin's first number is the count of the rows in the source's earlier bins.
+    Bins hold about ``_BIN_ROWS``, so a source of any size is numbered in many tasks; a bin's
+    first number is the count of the rows in the source's earlier bins.
     """
-    draw: Column = F.xxhash64(F.lit(seed), id_col)
-    order = F.row_number().over(Window.partitionBy("mix_source", "_mix_bin").orderBy("_mix_draw", id_col))
-    binned = docs.withColumn("_mix_draw", draw).withColumn("_mix_bin", F.pmod("_mix_draw", F.lit(rows // 4000 + 1)))
-    before = F.sum("count").over(Window.partitionBy("mix_source").orderBy("_mix_bin")) - F.col("count")
-    offsets = (binned.groupBy("mix_source", "_mix_bin").count()
-               .select("mix_source", "_mix_bin", before.alias("_mix_before")))
-    return (binned.withColumn("_mix_place", order).join(offsets, ["mix_source", "_mix_bin"])
-            .withColumn("_mix_row", F.col("_mix_before") + F.col("_mix_place") - 1))
+    place = F.row_number().over(Window.partitionBy(key, "_mix_bin").orderBy(*order))
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_mix_bin")) - F.col("count")
+    offsets = binned.groupBy(key, "_mix_bin").count().select(key, "_mix_bin", before.alias("_mix_before"))
+    return (binned.withColumn("_mix_place", place).join(offsets, [key, "_mix_bin"])
+            .withColumn("_mix_row", F.col("_mix_before") + F.col("_mix_place") - 1)
+            .drop("_mix_bin", "_mix_place", "_mix_before"))
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
