@@ -15,7 +15,7 @@ from vitrine.operators import reports
 from vitrine.operators import view as V
 from vitrine.sources import snapshots as S
 from vitrine.sources.rankings import write_rankings
-from vitrine.sources.star import LISTINGS, read_star
+from vitrine.sources.star import LISTINGS, StarLocation, read_star, read_star_tables
 from vitrine.sources.tables import read_table
 from vitrine.streaming import jobs as SJ
 
@@ -37,6 +37,23 @@ def test_csv_reader_skips_long_lines_and_pads_short_ones(spark, scratch):
     assert rows[5]["produto"] == "d, with comma" and rows[5]["fornecedor"] is None
 
 
+def test_many_small_files_are_read_by_few_tasks_and_loaded_together(spark, scratch):
+    for k in range(250):  # made-up offers
+        put(f"{scratch}/in/{k % 5}/{k:03d}.csv", f"produto,fornecedor,url\nPhone {k % 7},Shop,u{k}\n".encode())
+    put(f"{scratch}/in/0/bad.csv", b"\xff")  # made up: not UTF-8 text
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        assert S.list_files(spark, f"{scratch}/in", "*.csv").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert S.read_snapshot_csv(spark, f"{scratch}/in").select("url").distinct().count() == 250
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    star = StarLocation(root=f"{scratch}/star")
+    SJ.ingest_snapshot_stream(spark, f"{scratch}/in", "*/*", star, f"{scratch}/progress")
+    assert read_star_tables(spark, star).listings.select("url").distinct().count() == 250
+    assert len([d for d in os.listdir(f"{scratch}/star/listings") if d.startswith("load=")]) == 1
+
+
 def test_large_csv_files_are_split_with_the_same_rows(spark, scratch):
     # made-up lines: breaks, quotes and commas within fields, blank, short and long lines
     kinds = ['plain {k},1.5,X', '"two\nlines {k}",,"a ""b"" c"', "", "short {k}", "long,1,2,3,4", '"{k}\r\n\n, end",7,é\r', '"""",x,', " , , "]
