@@ -9,9 +9,10 @@ import datetime as dt
 import json
 import time
 
+import pyarrow as pa
 import pytest
 
-from vitrine.functions.html_select import json_values, read_page
+from vitrine.functions.html_select import json_values, read_page, read_pages
 from vitrine.functions.html_tokens import decode_references, tokens
 from vitrine.functions.stores import STORES, Store
 from vitrine.operators import extract as X
@@ -115,3 +116,10 @@ def test_prices_of_stored_pages_are_their_lowest_candidates(spark, sf001):
         assert r.preco_num == min(amounts, default=None) and (r.preco == "") == (not amounts)
         assert r.preco_debug.count(";") <= 4 and r.preco_debug.startswith(r.preco)
         assert all(json.loads(v) is not None or v == "null" for v in r.jsonld)
+
+
+def test_values_of_pages_are_passed_on_a_few_pages_at_a_time():
+    html = [f'<script type="application/ld+json">{{"n": {k}}}</script>' for k in range(450)]  # made-up pages
+    parts = list(read_pages(pa.array(html), pa.array([""] * 450), {}))
+    assert max(map(len, parts)) <= 200
+    assert [v for part in parts for v in part.field("jsonld").to_pylist()] == [[f'{{"n": {k}}}'] for k in range(450)]
