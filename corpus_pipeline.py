@@ -43,7 +43,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """
     docs = materialize(mixing.mix_sources(docs), "mixed")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return jobs.encoded_documents(docs).select(
+    return jobs.encoded_documents(docs, store=True).select(
         "doc_id", "lang", "source", "mix_order", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == text).alias("decodes"))
 

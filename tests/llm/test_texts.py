@@ -39,6 +39,12 @@ def test_perfect_hash_has_one_place_for_each_key():
         assert sorted(byte_pairs.PerfectHash(keys).places(keys).tolist()) == list(range(n))
 
 
+def test_many_texts_in_one_task_keep_their_ids(spark, vocabulary):
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id", "if(id % 7 = 0, null, concat('text ', id, repeat(' é', int(id % 5)))) AS text")
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, vocabulary), vocabulary).collect()
+    assert len(found) == 1200 and all(bytes(r.decoded).decode() == (r.text or "") for r in found)
+
+
 def test_decoding_refuses_unknown_ids(spark, vocabulary):
     with pytest.raises(Exception):
         byte_pairs.decode_ids(spark.createDataFrame([([10**6],)], "token_ids array<int>"), vocabulary).collect()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 #: How texts are split before merging: contractions, words, numbers, signs, white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 _AT_ONCE = 1 << 18  # characters, pre-tokens or token ids of a text handled at once
+_TEXTS_AT_ONCE = 500  # texts whose ids or bytes are held in memory before they are passed on
 _REMEMBERED = 1 << 17  # pre-tokens whose ids a task keeps
 
 
@@ -144,9 +145,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, split = {}, regex.compile(PRE_TOKEN)
-        for batch in texts:
+        for part in (batch.slice(start, _TEXTS_AT_ONCE) for batch in texts for start in range(0, len(batch), _TEXTS_AT_ONCE)):
             ids, ends = [np.zeros(0, np.int32)], [0]
-            for text in batch:
+            for text in part:
                 count = ends[-1]
                 for pieces in pre_tokens(text.as_py() or "", split):
                     if len(known) > _REMEMBERED:
@@ -181,7 +182,9 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_id
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in lists:
             ids, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([b"".join(bytes_of(ids[k:min(k + _AT_ONCE, end)]) for k in range(start, end, _AT_ONCE))
-                            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
+            rows = list(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+            for first in range(0, len(rows), _TEXTS_AT_ONCE):
+                yield pa.array([b"".join(bytes_of(ids[k:min(k + _AT_ONCE, end)]) for k in range(start, end, _AT_ONCE))
+                                for start, end in rows[first:first + _TEXTS_AT_ONCE]], pa.binary())
 
     return docs.withColumn(bytes_col, decode(F.col(ids_col)))
