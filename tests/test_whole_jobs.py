@@ -115,3 +115,17 @@ def test_three_stores_are_followed_by_parameters(spark, scratch):
     spark.createDataFrame(pages + pages[:1], "fetch_id long, url string, html string, fetched_at timestamp_ntz, duration_s double, error string").write.parquet(
         f"{scratch}/page_fetches.parquet")
     assert sorted((r.fornecedor, r.n_pages, r.price_mean) for r in X.three_store_trend(spark, scratch).collect()) == [("KaBuM!", 1, 5.0), ("Outra Loja", 2, 20.0)]
+
+
+def test_pages_of_followed_stores_are_read_once(spark, tables, monkeypatch):
+    plans = []
+
+    def planned(df, purpose):
+        plans.append(df)
+        return stored(df, purpose)
+
+    stored = X.materialize
+    monkeypatch.setattr(X, "materialize", planned)
+    plans.append(X.three_store_trend(spark, tables))
+    texts = [df._jdf.queryExecution().optimizedPlan().toString() for df in plans]
+    assert sum(text.count("ArrowEvalPython") for text in texts) == 1
