@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tracemalloc
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +190,27 @@ def test_offer_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     assert again.count() == n == want.count()
     ok, msg = rows_equal([tuple(r) for r in again.collect()], [tuple(r) for r in want.select(*again.columns).collect()])
     assert ok, msg
+
+
+def test_folders_are_measured_once_for_all_patterns(spark, scratch, monkeypatch):
+    for name in ("a.csv", "b.csv"):  # made-up snapshots
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("produto,preco\nPhone,1\n")
+    measured, size_of = [], S._size_of
+    monkeypatch.setattr(S, "_size_of", lambda *args: measured.append(args) or size_of(*args))
+    assert S.load_snapshots(spark, scratch, ("a.csv", "b.csv")).count() == 2
+    assert len(measured) == 1
+
+
+def test_workbook_texts_of_one_or_more_parts():
+    book = filecodecs.encode_workbook(["a", "b"], [["one <&>", None], ["", "two"]])
+    parts = {name: zipfile.ZipFile(io.BytesIO(book)).read(name) for name in zipfile.ZipFile(io.BytesIO(book)).namelist()}
+    parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace(
+        b'<t xml:space="preserve">two</t>', b"<r><t>tw</t></r><r><t>o</t></r>")
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as rich:
+        for name, data in parts.items():
+            rich.writestr(name, data)
+    for content in (book, out.getvalue()):
+        header, rows = filecodecs.workbook_table(content)
+        assert (header, list(rows)) == (["a", "b"], [(2, ["one <&>", None]), (3, [None, "two"])])
