@@ -72,3 +72,19 @@ def test_price_periods_across_months(spark):
 def test_promised_days(spark, text, days):
     from pyspark.sql import functions as F
     assert spark.createDataFrame([(text,)], "t string").select(H.promised_days(F.col("t"))).first()[0] == days
+
+
+def test_each_load_before_and_after_compaction_reads_only_its_own_snapshots(spark, tmp_path, monkeypatch):
+    files = [f"snapshots/2026-0{month}-0{day}/a.csv" for month in range(1, 8) for day in (1, 2)]
+    rows = [(f"Fone {k}", "KaBuM!", "Loja", "9.90", file, 1) for k, file in enumerate([*files, None])]
+    spark.createDataFrame(rows, "produto string, fornecedor string, seller string, preco string, source_file string, line_no long").write.parquet(
+        str(tmp_path / "offer_snapshots.parquet"))
+    loads = []
+
+    def ingest(raw, *_):
+        loads.append(sorted(r.source_file for r in raw.collect()))
+        assert "nth_load" in raw._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+    monkeypatch.setattr(J, "ingest", ingest)
+    J.compact_star(spark, str(tmp_path))
+    assert loads == [files[k:k + 2] for k in range(0, 14, 2)]

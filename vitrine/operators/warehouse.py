@@ -115,9 +115,9 @@ def read_batch(raw: DataFrame, settings: Settings = Settings()) -> Batch:
 
 
 def _titles(batch: Batch) -> DataFrame:
-    """Each different title with its product code."""
+    """Each different title with its product code; stored, as codes take long and are used several times."""
     titles = batch.names.groupBy("produto").agg(F.min("number").alias("number"))
-    return titles.withColumn("code", product_code_of("produto"))
+    return materialize(titles.withColumn("code", product_code_of("produto")), "batch-titles")
 
 
 def _parties(batch: Batch) -> DataFrame:
@@ -128,7 +128,7 @@ def _parties(batch: Batch) -> DataFrame:
     supplier, seller = utrim("fornecedor_name"), utrim("seller_name")
     seller = F.substring(F.when(seller == "", F.lit(UNKNOWN_PARTY)).otherwise(seller), 1, 255)
     pairs = batch.names.groupBy("fornecedor_name", "seller_name").agg(F.min("number").alias("number"))
-    return pairs.select("*", supplier.alias("supplier"), supplier_code(supplier).alias("code"), seller.alias("seller"))
+    return materialize(pairs.select("*", supplier.alias("supplier"), supplier_code(supplier).alias("code"), seller.alias("seller")), "batch-parties")
 
 
 def _alike(name: Column, settings: Settings) -> Column:

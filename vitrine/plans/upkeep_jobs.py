@@ -10,7 +10,7 @@ from vitrine.operators import arrivals, care
 from vitrine.plans import load
 from vitrine.plans.load import ingest
 from vitrine.plans.loading_jobs import LOAD_CTES_SQL
-from vitrine.session import fresh_folder
+from vitrine.session import fresh_folder, materialize, scratch_scope
 from vitrine.sources.star import StarLocation, read_star, read_star_tables, write_star
 from vitrine.sources.tables import read_table
 
@@ -65,6 +65,8 @@ def merge_duplicate_sellers(spark: SparkSession, tables_dir: str, out_dir: str |
 
 #: Where the snapshots are cut into loads; the star is compacted before the last.
 LOADS_FROM = [f"snapshots/2026-0{month}-01" for month in range(2, 8)]
+#: Columns of the snapshots that no load uses.
+NOT_LOADED = ["avaliacoes_qtd", "frete_metodo", "duracao_s", "status", "erro", "preco_debug"]
 
 
 def compact_star(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,10 +76,16 @@ def compact_star(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     location, target = StarLocation(root=fresh_folder(spark, "star"), seed=tables_dir), StarLocation(root=out_dir or fresh_folder(spark, "compact-star"))
     raw, file = read_table(spark, tables_dir, "offer_snapshots"), F.col("source_file")
-    for start, end in zip(["", *LOADS_FROM], LOADS_FROM):
-        ingest(raw.filter((file >= start) & (file < end)), location, f"before {end[10:]}")
-    load.compact_star(spark, location, target)
-    ingest(raw.filter(file >= LOADS_FROM[-1]), target)
+    with scratch_scope(spark):
+        # cut once, as every load reads its rows several times
+        nth = sum((file >= start).cast("int") for start in LOADS_FROM)
+        cut = raw.drop(*NOT_LOADED).filter(file.isNotNull()).repartition("source_file", "line_no").withColumn("nth_load", nth)
+        cut = materialize(cut, "snapshots-by-load", by="nth_load")
+        loads = [cut.filter(F.col("nth_load") == n).drop("nth_load") for n in range(len(LOADS_FROM) + 1)]
+        for rows, end in zip(loads, LOADS_FROM):
+            ingest(rows, location, f"before {end[10:]}")
+        load.compact_star(spark, location, target)
+        ingest(loads[-1], target)
     return read_star_tables(spark, target).listings
 
 
